@@ -35,6 +35,7 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         climate=f"{folder}/bronze/climate",
         silver=f"{folder}/silver",
         gold=f"{folder}/gold",
+        staging=f"{folder}/staging",
     )
     return refresh.full_refresh(
         spark,

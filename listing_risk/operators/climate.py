@@ -126,7 +126,7 @@ def limit_observations(
 def _station_partials(obs: DataFrame, by: tuple[str, ...]) -> DataFrame:
     return obs.groupBy("station_id", *by).agg(
         F.sum("max_temp").alias("_max_temp_sum"),
-        F.count(F.lit(1)).alias("_observations"),
+        F.count("max_temp").alias("_observations"),
         F.sum("precip").alias("_precip_sum"),
     )
 

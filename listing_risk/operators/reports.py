@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from listing_risk.functions.flags import flag_labels, is_high_risk, is_strict_high_risk, search_mask
 from listing_risk.functions.formatting import celsius_text, money_text
 
-FLAGS = F.col("climate_red_flags")
+def _flags() -> Column:
+    return F.col("climate_red_flags")
+
 
 REQUIRED_GOLD_COLUMNS = ("address", "price", "climate_red_flags", "avg_max_temp")
 
@@ -27,7 +29,7 @@ def filter_high_risk(gold: DataFrame, strict: bool = False) -> DataFrame:
     case (so errors and empty flags count, ``Mold cleanup`` does not). With ``strict``: a real
     label list, leaving out sentinels, null, empty and error rows.
     """
-    return gold.where(is_strict_high_risk(FLAGS) if strict else is_high_risk(FLAGS))
+    return gold.where(is_strict_high_risk(_flags()) if strict else is_high_risk(_flags()))
 
 
 def search_flags(gold: DataFrame, pattern: str, regex: bool = True) -> DataFrame:
@@ -36,7 +38,7 @@ def search_flags(gold: DataFrame, pattern: str, regex: bool = True) -> DataFrame
     A regex uses Java syntax with Unicode case folding; ``regex=False`` searches a plain
     substring. Null flags never match; an empty pattern keeps every row.
     """
-    mask = search_mask(FLAGS, pattern, regex)
+    mask = search_mask(_flags(), pattern, regex)
     return gold if mask is None else gold.where(mask)
 
 
@@ -79,7 +81,7 @@ def summary_metrics(gold: DataFrame, order_by: Sequence[str] = ("fsa", "avg_max_
     return gold.agg(
         F.count(F.lit(1)).alias("listing_count"),
         F.avg("price").alias("average_price"),
-        F.count_if(is_high_risk(FLAGS)).alias("high_risk_count"),
+        F.count_if(is_high_risk(_flags())).alias("high_risk_count"),
         temperature.cast("double").alias("region_temperature"),
     )
 
@@ -111,8 +113,8 @@ def risk_label_counts(gold: DataFrame) -> DataFrame:
 
     Error and null flags are skipped; sentinels such as ``Clean`` count as labels.
     """
-    labelled = gold.where(FLAGS.isNotNull() & ~FLAGS.startswith("Error:"))
-    labels = labelled.select(F.explode(F.array_distinct(flag_labels(FLAGS))).alias("label"))
+    labelled = gold.where(_flags().isNotNull() & ~_flags().startswith("Error:"))
+    labels = labelled.select(F.explode(F.array_distinct(flag_labels(_flags()))).alias("label"))
     return labels.groupBy("label").agg(F.count(F.lit(1)).alias("listings"))
 
 
@@ -120,7 +122,7 @@ def high_risk_by_region(gold: DataFrame) -> DataFrame:
     """Per area: rows, high-risk rows and mean price."""
     return gold.groupBy("fsa").agg(
         F.count(F.lit(1)).alias("listings"),
-        F.count_if(is_high_risk(FLAGS)).alias("high_risk"),
+        F.count_if(is_high_risk(_flags())).alias("high_risk"),
         F.avg("price").alias("average_price"),
     )
 
@@ -135,7 +137,7 @@ def gold_quality(
     An error is a flag containing ``Error`` (case-sensitive); an empty table fails.
     """
     has_required = all(c in gold.columns for c in required)
-    errors = F.count_if(FLAGS.contains("Error")) if "climate_red_flags" in gold.columns else F.lit(0)
+    errors = F.count_if(_flags().contains("Error")) if "climate_red_flags" in gold.columns else F.lit(0)
     report = gold.agg(F.count(F.lit(1)).alias("rows"), errors.cast("bigint").alias("error_rows"))
     return report.select(
         F.lit(has_required).alias("has_required"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_FOLDER = "listing_risk"
 
@@ -36,3 +36,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{PACKAGE_FOLDER}/{job}/{uuid.uuid4().hex}"
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a CPU-heavy step over at least ``min_partitions`` tasks.
+
+    A large scan already yields many more partitions than cores, and is returned unchanged.
+    A small table stored as one row group yields a single task; it is redistributed
+    round-robin (a user-sized shuffle that adaptive execution keeps as is), so parsing or
+    serialising it still uses every core.
+    """
+    spark = df.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)

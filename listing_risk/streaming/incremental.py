@@ -108,7 +108,7 @@ def station_partial_stream(docs: DataFrame) -> DataFrame:
     obs = climate_ops.fill_missing(climate_ops.project_observations(docs, ("station_id", "max_temp", "precip")))
     return obs.groupBy("station_id").agg(
         F.sum("max_temp").alias("max_temp_sum"),
-        F.count(F.lit(1)).alias("observations"),
+        F.count("max_temp").alias("observations"),
         F.sum("precip").alias("precip_sum"),
     )
 
