@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+
+import pandas as pd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,9 +103,7 @@ _REPLY = T.StructType([T.StructField("reply", T.StringType()), T.StructField("er
 
 
 def _model_udf(backend_factory: Callable[[], Backend], options: dict):
-    import pandas as pd
-
-    def call(batches):
+    def call(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         backend = backend_factory()  # one backend per task
         for messages in batches:
             replies, errors = [], []
