@@ -44,8 +44,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A large scan already yields many more partitions than cores, and is returned unchanged.
     A small table stored as one row group yields a single task; it is redistributed
     round-robin (a user-sized shuffle that adaptive execution keeps as is), so parsing or
-    serialising it still uses every core.
+    serialising it still uses every core. Streams are returned unchanged.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     wanted = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= wanted:
