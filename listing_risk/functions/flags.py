@@ -21,22 +21,33 @@ MIN_DESCRIPTION_CHARS = 20
 
 
 class LexiconEntry(NamedTuple):
-    """A risk label and the lower-case regex term that signals it."""
+    """A risk label, the lower-case regex term that signals it, and the literal texts one of
+    which every match contains (the term itself when it has no regex syntax)."""
 
     label: str
     term: str
     whole_word: bool = False
+    needles: tuple[str, ...] = ()
 
     def pattern(self) -> str:
         """Java regex: the term must start a word, and end one too when ``whole_word``."""
         end = f"(?!{WORD_CHAR})" if self.whole_word else ""
         return f"(?<!{WORD_CHAR}){self.term}{end}"
 
+    def matches(self, lowered: Column) -> Column:
+        """True when the lower-cased text holds the term. A plain substring test runs first,
+        so the regex only scans the few texts that contain one of the needles."""
+        needles = self.needles or (self.term,)
+        present = F.lit(False)
+        for needle in needles:
+            present = present | lowered.contains(needle)
+        return present & lowered.rlike(self.pattern())
+
 
 # The built-in risk labels in output order, each with the lower-case term that signals it;
 # "mou?ld" accepts both spellings.
 DEFAULT_LEXICON = (
-    LexiconEntry("Mold", "mou?ld"),
+    LexiconEntry("Mold", "mou?ld", needles=("mold", "mould")),
     LexiconEntry("Basement Leaks", "basement leak"),
     LexiconEntry("Flood Zone", "flood zone"),
     LexiconEntry("Water Damage", "water damage"),
@@ -67,7 +78,7 @@ def lexicon_labels(
 ) -> Column:
     """Matched labels joined by ``', '`` in lexicon order, or ``Clean`` when none match."""
     lowered = F.lower(description)
-    hits = [F.when(lowered.rlike(entry.pattern()), F.lit(entry.label)) for entry in lexicon]
+    hits = [F.when(entry.matches(lowered), F.lit(entry.label)) for entry in lexicon]
     return F.coalesce(F.nullif(F.concat_ws(", ", *hits), F.lit("")), F.lit(CLEAN))
 
 
