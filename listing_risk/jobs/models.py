@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_risk.jobs.sqlparts import clean_sql, reply_flags_sql
+from listing_risk.jobs.sqlparts import EDGE_WS, clean_sql, reply_flags_sql, tag_sql
 from listing_risk.operators import flags as ops
 from listing_risk.operators import quality
 from listing_risk.sources.tables import read_table
@@ -61,3 +61,27 @@ SELECT model, error, count(*) AS calls FROM model_calls WHERE error IS NOT NULL
 def lexicon_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lexicon flags against the model's cleaned flags for each successful call."""
     return quality.lexicon_model_agreement(_calls(spark, tables_dir))
+
+
+def _label_set_sql(expr: str) -> str:
+    pieces = f"list_transform(string_split({expr}, ','), lambda p: lower(regexp_replace(p, '{EDGE_WS}', '', 'g')))"
+    return f"list_sort(list_distinct(list_filter({pieces}, lambda p: p <> '')))"
+
+
+LEXICON_MODEL_AGREEMENT_SQL = f"""
+WITH ok AS (
+    SELECT call_id, message, error, list_filter(messages, lambda m: m.role = 'user')[-1].content AS last_user
+    FROM model_calls WHERE error IS NULL
+), described AS (
+    SELECT call_id,
+           CASE WHEN starts_with(last_user, 'Listing description: ') THEN substr(last_user, 22) ELSE last_user END
+               AS description,
+           {reply_flags_sql('message.content', 'error')} AS model_flags
+    FROM ok
+), flagged AS (
+    SELECT call_id, {tag_sql('description')} AS lexicon_flags, model_flags FROM described
+)
+SELECT call_id, lexicon_flags, model_flags,
+       coalesce({_label_set_sql('lexicon_flags')} = {_label_set_sql('model_flags')}, false) AS agree
+FROM flagged
+"""
