@@ -89,16 +89,58 @@ def test_write_listing_snapshots_round_trip(spark, tables_dir):
     assert stored.exceptAll(source).count() == 0 and source.exceptAll(stored).count() == 0
 
 
-def test_full_refresh_matches_its_parts(spark):
+def py_price(text):
+    if text is None:
+        return None
+    m = re.fullmatch(r"[ \t]*([+-]?[0-9]+)(?:\.[0-9]*)?[ \t]*", text.replace("$", "").replace(",", ""))
+    value = int(m.group(1)) if m else None
+    return value if value is not None and -(2**31) <= value < 2**31 else None
+
+
+def py_postal(address):
+    m = re.search(r"(?<!\w)([A-Z][0-9][A-Z]) ?[0-9][A-Z][0-9](?!\w)", address.upper())
+    return m.group(1) if m else None
+
+
+PY_LEXICON = [
+    ("Mold", r"(?<!\w)mou?ld"),
+    ("Basement Leaks", r"(?<!\w)basement leak"),
+    ("Flood Zone", r"(?<!\w)flood zone"),
+    ("Water Damage", r"(?<!\w)water damage"),
+    ("As-is", r"(?<!\w)as-is(?!\w)"),
+]
+
+
+def py_tag(text):
+    if text is None or len(text) < 20:
+        return "N/A"
+    low = text.lower()
+    labels = [label for label, pattern in PY_LEXICON if re.search(pattern, low)]
+    return ", ".join(labels) or "Clean"
+
+
+def test_full_refresh_matches_plain_python(spark):
+    stats = {
+        area: (avg, total)
+        for area, avg, total in duckdb.sql(
+            f"""WITH obs AS (SELECT unnest(features) AS f FROM '{SMALL}/climate_snapshots.parquet')
+            SELECT s.fsa_link, avg(coalesce(CAST(f.properties.MAX_TEMPERATURE AS FLOAT), 0)),
+                   sum(coalesce(CAST(f.properties.TOTAL_PRECIPITATION AS FLOAT), 0))
+            FROM obs JOIN '{SMALL}/weather_stations.parquet' s ON f.properties.STN_ID = s.station_id
+            WHERE s.fsa_link IS NOT NULL GROUP BY s.fsa_link"""
+        ).fetchall()
+    }
+    want = []
+    for page_id, pos, price, address, fsa, text in expected_bronze(SMALL):
+        area = py_postal(address)
+        if area in stats:
+            avg, total = stats[area]
+            want.append((py_price(price), address, area, text, "2026-01-15T09:30:00",
+                         round(avg, 6), round(total, 6), py_tag(text)))
     gold = layers.full_refresh(spark, SMALL)
     assert gold.columns == GOLD_COLUMNS
-    expected = {}
-    for page_id, pos, price, address, fsa, text in expected_bronze(SMALL):
-        expected.setdefault(address, []).append(text)
-    rows = gold.collect()
-    assert rows and all(r.address in expected for r in rows)
-    assert all(r.climate_red_flags for r in rows)
-    assert len(rows) <= sum(len(v) for v in expected.values())
+    got = [tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in gold.collect()]
+    assert want and sorted(got, key=str) == sorted(want, key=str)
 
 
 @FOLDERS
