@@ -187,3 +187,45 @@ def approx_distinct_addresses_by_region(spark: SparkSession, tables_dir: str) ->
     """Approximate distinct addresses per postal area."""
     return quality.approx_distinct_addresses(with_postal_fsa(_listings(spark, tables_dir)))
 
+
+
+def listing_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per property: relistings, first and last sighting, first, latest and lowest price."""
+    return quality.listing_price_history(with_price(_listings(spark, tables_dir)))
+
+
+LISTING_PRICE_HISTORY_SQL = f"""
+WITH l AS (
+    SELECT address, TRY_CAST(ingested_at AS TIMESTAMP) AS seen, {price_sql('price_str')} AS price
+    FROM listing_snapshots
+)
+SELECT address, count(*) AS listings, min(seen) AS first_seen, max(seen) AS last_seen,
+       arg_min(price, (seen, price)) FILTER (WHERE price IS NOT NULL) AS first_price,
+       arg_max(price, (seen, price)) FILTER (WHERE price IS NOT NULL) AS latest_price,
+       min(price) AS lowest_price,
+       arg_max(price, (seen, price)) FILTER (WHERE price IS NOT NULL)
+           - arg_min(price, (seen, price)) FILTER (WHERE price IS NOT NULL) AS price_change
+FROM l GROUP BY address
+"""
+
+
+def snapshot_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot file: named minute, ingestion span, and minutes its newest record is late."""
+    return quality.snapshot_lateness(_listings(spark, tables_dir))
+
+
+SNAPSHOT_LATENESS_SQL = r"""
+WITH f AS (
+    SELECT file_name, count(*) AS listings,
+           min(TRY_CAST(ingested_at AS TIMESTAMP)) AS first_ingested,
+           max(TRY_CAST(ingested_at AS TIMESTAMP)) AS last_ingested
+    FROM listing_snapshots GROUP BY file_name
+), n AS (
+    SELECT *, try_strptime(regexp_extract(file_name, '_([0-9]{8}_[0-9]{4})(?: \([0-9]+\))?\.json$', 1), '%Y%m%d_%H%M')
+        AS named_minute
+    FROM f
+)
+SELECT file_name, named_minute, listings, first_ingested, last_ingested,
+       CAST(floor((epoch_us(named_minute) - epoch_us(last_ingested)) / 60000000) AS BIGINT) AS minutes_late
+FROM n
+"""

@@ -132,3 +132,46 @@ def approx_distinct_addresses(listings: DataFrame, rsd: float = 0.01) -> DataFra
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("address", rsd).alias("_distinct")
     )
     return stats.select("fsa", "rows", F.least(F.col("_distinct"), F.col("rows")).alias("addresses"))
+
+
+def listing_price_history(listings: DataFrame) -> DataFrame:
+    """Per property (address, exact text): how often it was listed, when it was first and
+    last seen, its first, latest and lowest parsed price, and the change from first to latest.
+
+    Listings reappear across snapshots, sometimes at a lower price. ``first``/``latest`` go
+    by ingestion time (ties broken by price); rows without a parsed price are counted but
+    carry no price. One aggregation, partial per task, so a much-relisted property costs
+    no more than any other.
+    """
+    seen = F.col("ingested_at").try_cast("timestamp_ntz")
+    priced = F.when(F.col("price").isNotNull(), F.struct(seen.alias("t"), F.col("price").alias("p")))
+    history = listings.groupBy("address").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.min(seen).alias("first_seen"),
+        F.max(seen).alias("last_seen"),
+        F.min(priced)["p"].alias("first_price"),
+        F.max(priced)["p"].alias("latest_price"),
+        F.min("price").alias("lowest_price"),
+    )
+    return history.withColumn("price_change", F.col("latest_price") - F.col("first_price"))
+
+
+def snapshot_lateness(listings: DataFrame) -> DataFrame:
+    """Per snapshot file: its named save minute, the ingestion times of its records, and how
+    many minutes the newest record lies before the minute in its name (late files)."""
+    name_minute = r"_([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})(?: \([0-9]+\))?\.json$"
+    minute = F.regexp_replace(
+        F.regexp_extract(F.col("file_name"), name_minute, 0), name_minute, "$1-$2-$3 $4:$5:00"
+    ).try_cast("timestamp_ntz")
+    seen = F.col("ingested_at").try_cast("timestamp_ntz")
+    per_file = listings.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.min(seen).alias("first_ingested"),
+        F.max(seen).alias("last_ingested"),
+    )
+    named = per_file.withColumn("named_minute", minute)
+    lag = F.timestamp_diff("MICROSECOND", F.col("last_ingested"), F.col("named_minute")) / 60_000_000
+    return named.select(
+        "file_name", "named_minute", "listings", "first_ingested", "last_ingested",
+        F.floor(lag).cast("bigint").alias("minutes_late"),
+    )
