@@ -2,7 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
 
 from listing_risk.operators.climate import (
     attach_pooled_climate,
