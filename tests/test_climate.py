@@ -1,4 +1,4 @@
-"""Climate flattening, statistics, limits and the region join on rows built here."""
+"""Climate flattening, statistics, limits and the region join on made-up rows built here."""
 
 import random
 

@@ -1,4 +1,7 @@
-"""Column functions on small rows built here, including the awkward cases."""
+"""Column functions on small rows built here, including the awkward cases.
+
+All prices, addresses, replies and descriptions here are made up for the tests.
+"""
 
 from datetime import datetime
 

@@ -15,6 +15,7 @@ from listing_risk.functions.replies import clean_reply, truncate_at_stop
 from listing_risk.functions.text import strip_ws
 from listing_risk.operators import reports
 
+# Made-up text fragments: risk words and near misses, prefixes, postal codes, odd white space.
 PIECES = [
     "mold", "Mould", "MOLDY", "basement leak", "Basement Leaks", "flood zone", "water damage",
     "water-damage", "as-is", "AS-IS", "as-isn't", "x", "é", "_", "1", " ", "  ", "\n", "\t", " ",

@@ -1,4 +1,4 @@
-"""Dashboard reports on small gold tables built here."""
+"""Dashboard reports on small, made-up gold tables built here."""
 
 import pytest
 
