@@ -216,3 +216,31 @@ WITH {OBSERVATIONS_CTE}
 SELECT station_id, local_date, count(*) AS copies, count(DISTINCT file_name) AS documents
 FROM obs GROUP BY station_id, local_date HAVING count(*) > 1
 """
+
+
+def deduplicated_climate_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per postal area: statistics counting each station-day once (latest saved values)."""
+    obs = ops.project_observations(
+        _docs(spark, tables_dir), ("station_id", "local_date", "max_temp", "precip"), keep=("file_name",)
+    )
+    days = ops.distinct_days(obs)
+    return ops.climate_stats(ops.fill_missing(days), _stations(spark, tables_dir))
+
+
+DEDUPLICATED_CLIMATE_STATS_SQL = f"""
+WITH {OBSERVATIONS_CTE},
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY station_id, local_date
+        ORDER BY regexp_extract(file_name, '_([0-9]{{8}}_[0-9]{{4}})(?: \\([0-9]+\\))?\\.json$', 1) DESC,
+                 file_name DESC) AS rn
+    FROM obs
+),
+days AS (SELECT * FROM ranked WHERE local_date IS NULL OR rn = 1)
+SELECT s.fsa_link,
+       avg(CAST(coalesce(d.max_temp, 0) AS DOUBLE)) AS avg_max_temp,
+       sum(CAST(coalesce(d.precip, 0) AS DOUBLE)) AS total_annual_precip
+FROM days d JOIN weather_stations s ON d.station_id = s.station_id
+WHERE s.fsa_link IS NOT NULL
+GROUP BY s.fsa_link
+"""

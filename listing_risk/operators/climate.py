@@ -187,3 +187,22 @@ def attach_pooled_climate(listings: DataFrame, obs: DataFrame) -> DataFrame:
         stats["avg_max_temp"].alias("avg_max_temp"),
         stats["total_annual_precip"].alias("total_annual_precip"),
     )
+
+
+def distinct_days(obs: DataFrame) -> DataFrame:
+    """One observation per station and day: the values of the latest saved response.
+
+    Responses overlap, so the same station-day arrives in several files; the bag of
+    observations counts each copy. Here each ``(station_id, local_date)`` keeps the record
+    from the response saved last (by the minute in its file name, then the name). Copies
+    collapse inside each task before the shuffle. Records without a date are all kept, as
+    nothing tells their copies apart.
+    """
+    dated = obs.where(F.col("local_date").isNotNull())
+    undated = obs.where(F.col("local_date").isNull())
+    saved = F.regexp_extract(F.col("file_name"), r"_([0-9]{8}_[0-9]{4})(?: \([0-9]+\))?\.json$", 1)
+    values = [c for c in obs.columns if c not in ("station_id", "local_date")]
+    latest = dated.groupBy("station_id", "local_date").agg(
+        F.max_by(F.struct(*values), F.struct(saved.alias("saved"), F.col("file_name"))).alias("_v")
+    )
+    return latest.select("station_id", "local_date", "_v.*").select(*obs.columns).unionByName(undated)

@@ -96,3 +96,27 @@ def test_limit_observations_matches_brute_force(spark):
         group = sorted((d, f) for f, s, d in rows if s == station)[:n]
         want.extend((station or -1, d, f) for d, f in group)
     assert got == sorted(want)
+
+
+def test_distinct_days_keeps_latest_saved_values(spark):
+    from listing_risk.operators.climate import distinct_days
+
+    revised = [feature("a", 1, "2020-01-01", 2020, 12.0, 0.0, 2.0)]
+    df = docs(
+        spark,
+        [
+            ("climate_raw_1_20250101_0000.json", EXAMPLE),
+            ("climate_raw_1_20250101_0000 (1).json", EXAMPLE),
+            ("climate_raw_1_20250301_0000.json", revised),
+        ],
+    )
+    obs = project_observations(df, ("station_id", "local_date", "max_temp", "precip"), keep=("file_name",))
+    days = sorted((r.local_date, r.max_temp, r.file_name) for r in distinct_days(obs).collect())
+    assert days == [
+        ("2020-01-01", 12.0, "climate_raw_1_20250301_0000.json"),
+        ("2020-01-02", None, "climate_raw_1_20250101_0000 (1).json"),
+        ("2021-01-01", 20.0, "climate_raw_1_20250101_0000 (1).json"),
+    ]
+    stations = spark.createDataFrame([(1, "N3C")], STATIONS)
+    stats = climate_stats(fill_missing(distinct_days(obs)), stations).collect()
+    assert [tuple(r) for r in stats] == [("N3C", (12.0 + 0.0 + 20.0) / 3, 2.0 + 0.0 + 2.5)]
