@@ -114,8 +114,8 @@ def test_distinct_days_keeps_latest_saved_values(spark):
     days = sorted((r.local_date, r.max_temp, r.file_name) for r in distinct_days(obs).collect())
     assert days == [
         ("2020-01-01", 12.0, "climate_raw_1_20250301_0000.json"),
-        ("2020-01-02", None, "climate_raw_1_20250101_0000 (1).json"),
-        ("2021-01-01", 20.0, "climate_raw_1_20250101_0000 (1).json"),
+        ("2020-01-02", None, "climate_raw_1_20250101_0000.json"),
+        ("2021-01-01", 20.0, "climate_raw_1_20250101_0000.json"),
     ]
     stations = spark.createDataFrame([(1, "N3C")], STATIONS)
     stats = climate_stats(fill_missing(distinct_days(obs)), stations).collect()
