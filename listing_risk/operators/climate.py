@@ -146,7 +146,7 @@ def climate_stats(
     partials = _station_partials(obs, by)
     linked = partials.join(station_areas(stations), "station_id", "inner")
     return linked.groupBy("fsa_link", *by).agg(
-        (F.sum("_max_temp_sum") / F.sum("_observations")).alias("avg_max_temp"),
+        F.try_divide(F.sum("_max_temp_sum"), F.sum("_observations")).alias("avg_max_temp"),
         F.sum("_precip_sum").alias(precip_name),
     )
 

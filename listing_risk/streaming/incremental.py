@@ -117,7 +117,7 @@ def area_stats_from_partials(partials: DataFrame, stations: DataFrame) -> DataFr
     """Per-area climate statistics from per-station running sums."""
     linked = partials.join(climate_ops.station_areas(stations), "station_id", "inner")
     return linked.groupBy("fsa_link").agg(
-        (F.sum("max_temp_sum") / F.sum("observations")).alias("avg_max_temp"),
+        F.try_divide(F.sum("max_temp_sum"), F.sum("observations")).alias("avg_max_temp"),
         F.sum("precip_sum").alias("total_annual_precip"),
     )
 

@@ -120,3 +120,10 @@ def test_distinct_days_keeps_latest_saved_values(spark):
     stations = spark.createDataFrame([(1, "N3C")], STATIONS)
     stats = climate_stats(fill_missing(distinct_days(obs)), stations).collect()
     assert [tuple(r) for r in stats] == [("N3C", (12.0 + 0.0 + 20.0) / 3, 2.0 + 0.0 + 2.5)]
+
+
+def test_unfilled_area_without_any_high_has_null_mean(spark):
+    stations = spark.createDataFrame([(1, "N3C")], STATIONS)
+    only_missing = [feature("a", 1, "2020-01-01", 2020, None, None, 1.0)]
+    obs = project_observations(docs(spark, [("f", only_missing)]))
+    assert [tuple(r) for r in climate_stats(obs, stations).collect()] == [("N3C", None, 1.0)]
