@@ -134,6 +134,7 @@ def extract_red_flags(
     stops: Sequence[str] = STOP_SEQUENCES,
     prefixes: Sequence[str] = REPLY_PREFIXES,
     temperature: float = 0.0,
+    max_parallel_calls: int | None = None,
 ) -> DataFrame:
     """Add model risk flags: one call per eligible row, ``N/A`` for gated rows.
 
@@ -142,8 +143,12 @@ def extract_red_flags(
     for its row only. Replies are cut at ``stops`` and cleaned. Gated rows reach the UDF as
     nulls and are skipped there, since Spark evaluates a UDF on every row even under
     ``when``. The UDF is nondeterministic, so Spark calls it once per row; store the result
-    before querying it again, as task retries repeat calls.
+    before querying it again, as task retries repeat calls. ``max_parallel_calls`` spreads
+    the rows over that many tasks, so at most that many calls run at once against a model
+    server of limited capacity.
     """
+    if max_parallel_calls:
+        df = df.repartition(max_parallel_calls)
     options = {"temperature": temperature, "stop": list(stops)}
     request = F.when(~is_gated(F.col(column), min_chars), prompt_messages(F.col(column), instruction, prefix))
     answered = df.withColumn("_answer", _model_udf(backend_factory, options)(request))

@@ -72,3 +72,10 @@ def test_gold_keeps_every_row(spark):
     gold = silver_to_gold(silver)
     assert gold.count() == silver.count()
     assert gold.where(F.col("climate_red_flags").isNull()).count() == 0
+
+
+def test_bounded_parallel_calls_keep_rows(spark, scratch):
+    df = spark.createDataFrame(ROWS * 4, "description_text string")
+    flagged = extract_red_flags(df, Replies(scratch), max_parallel_calls=2)
+    assert flagged.rdd.getNumPartitions() == 2
+    assert flagged.count() == len(ROWS) * 4
