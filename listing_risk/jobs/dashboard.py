@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listing_risk.jobs.sqlparts import high_risk_sql, strip_sql
 from listing_risk.operators import reports
@@ -46,7 +45,7 @@ FROM gold_listings
 
 def listing_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of gold rows."""
-    return reports.summary_metrics(_gold(spark, tables_dir)).select(F.col("listing_count").alias("listings"))
+    return reports.listing_count(_gold(spark, tables_dir))
 
 
 LISTING_COUNT_SQL = "SELECT count(*) AS listings FROM gold_listings"
@@ -54,7 +53,7 @@ LISTING_COUNT_SQL = "SELECT count(*) AS listings FROM gold_listings"
 
 def average_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean gold price, ignoring null prices."""
-    return reports.summary_metrics(_gold(spark, tables_dir)).select("average_price")
+    return reports.average_price(_gold(spark, tables_dir))
 
 
 AVERAGE_PRICE_SQL = "SELECT avg(price) AS average_price FROM gold_listings"
@@ -62,7 +61,7 @@ AVERAGE_PRICE_SQL = "SELECT avg(price) AS average_price FROM gold_listings"
 
 def high_risk_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of gold rows the dashboard counts as high risk."""
-    return reports.summary_metrics(_gold(spark, tables_dir)).select(F.col("high_risk_count").alias("high_risk"))
+    return reports.high_risk_count(_gold(spark, tables_dir))
 
 
 HIGH_RISK_COUNT_SQL = f"""
@@ -72,7 +71,7 @@ SELECT CAST(count_if({high_risk_sql('climate_red_flags')}) AS BIGINT) AS high_ri
 
 def region_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``avg_max_temp`` of the first gold row by area, then temperature."""
-    return reports.summary_metrics(_gold(spark, tables_dir)).select("region_temperature")
+    return reports.region_temperature(_gold(spark, tables_dir))
 
 
 REGION_TEMPERATURE_SQL = f"SELECT {_FIRST_TEMPERATURE_SQL} AS region_temperature"

@@ -23,6 +23,15 @@ def rows_per_key(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
+def snapshot_counts(df: DataFrame, by: str, array_column: str | None = None, name: str = "count") -> DataFrame:
+    """Ingestion counts per ``by`` value: rows, or with ``array_column`` the elements of that
+    array summed (0 for null or empty), as column ``name``."""
+    if array_column is None:
+        return rows_per_key(df, by, name)
+    size = F.coalesce(F.size(F.col(array_column)), F.lit(0)).cast("bigint")
+    return df.groupBy(by).agg(F.sum(size).alias(name))
+
+
 def features_per_document(docs: DataFrame) -> DataFrame:
     """``file_name, features``: daily records per climate response, 0 when none."""
     return docs.select(

@@ -66,23 +66,62 @@ def first_in_order(value: Column, order: Sequence[Column]) -> Column:
     return F.min(F.struct(*[p.alias(n) for p, n in zip(parts, names)]))["value"]
 
 
+def listing_count_metric() -> Column:
+    """Aggregate: every row, repeats and null prices included."""
+    return F.count(F.lit(1))
+
+
+def average_price_metric() -> Column:
+    """Aggregate: mean of non-null prices; null when there is none."""
+    return F.avg("price")
+
+
+def high_risk_metric(strict: bool = False) -> Column:
+    """Aggregate: rows :func:`filter_high_risk` keeps."""
+    return F.count_if(is_strict_high_risk(_flags()) if strict else is_high_risk(_flags()))
+
+
+def region_temperature_metric(gold: DataFrame, order_by: Sequence[str] = ("fsa", "avg_max_temp")) -> Column:
+    """Aggregate: ``avg_max_temp`` of the first row in ``order_by`` (not a maximum), or 0
+    when the table has no such column."""
+    if "avg_max_temp" not in gold.columns:
+        return F.lit(0.0)
+    return first_in_order(F.col("avg_max_temp"), [F.col(c) for c in order_by]).cast("double")
+
+
+def listing_count(gold: DataFrame) -> DataFrame:
+    """One row: ``listings``, the number of rows."""
+    return gold.agg(listing_count_metric().alias("listings"))
+
+
+def average_price(gold: DataFrame) -> DataFrame:
+    """One row: ``average_price``, the mean non-null price."""
+    return gold.agg(average_price_metric().alias("average_price"))
+
+
+def high_risk_count(gold: DataFrame, strict: bool = False) -> DataFrame:
+    """One row: ``high_risk``, the number of high-risk rows."""
+    return gold.agg(high_risk_metric(strict).alias("high_risk"))
+
+
+def region_temperature(gold: DataFrame, order_by: Sequence[str] = ("fsa", "avg_max_temp")) -> DataFrame:
+    """One row: ``region_temperature`` of the first row in ``order_by``."""
+    return gold.agg(region_temperature_metric(gold, order_by).alias("region_temperature"))
+
+
 def summary_metrics(gold: DataFrame, order_by: Sequence[str] = ("fsa", "avg_max_temp")) -> DataFrame:
-    """The four headline metrics as one row, over the whole table.
+    """The four headline metrics as one row, over the whole table, in one aggregation.
 
     ``listing_count`` counts every row; ``average_price`` ignores null prices;
     ``high_risk_count`` counts :func:`filter_high_risk` rows; ``region_temperature`` is the
     ``avg_max_temp`` of the first row in ``order_by`` (not a maximum), or 0 when gold has no
     such column.
     """
-    if "avg_max_temp" in gold.columns:
-        temperature = first_in_order(F.col("avg_max_temp"), [F.col(c) for c in order_by])
-    else:
-        temperature = F.lit(0.0)
     return gold.agg(
-        F.count(F.lit(1)).alias("listing_count"),
-        F.avg("price").alias("average_price"),
-        F.count_if(is_high_risk(_flags())).alias("high_risk_count"),
-        temperature.cast("double").alias("region_temperature"),
+        listing_count_metric().alias("listing_count"),
+        average_price_metric().alias("average_price"),
+        high_risk_metric().alias("high_risk_count"),
+        region_temperature_metric(gold, order_by).alias("region_temperature"),
     )
 
 

@@ -70,3 +70,14 @@ def test_preview_orders_nulls_first(spark):
     df = gold(spark, [(1, "b", "X", 1.0, "Mold"), (2, None, "X", 1.0, None), (3, "a", "X", 1.0, "Clean")] * 3)
     got = [tuple(r) for r in reports.preview(df, ["address", "climate_red_flags"], ["address", "climate_red_flags"]).collect()]
     assert got == [(None, None)] * 3 + [("a", "Clean")] * 2
+
+
+def test_snapshot_counts(spark):
+    from listing_risk.operators.quality import snapshot_counts
+
+    df = spark.createDataFrame(
+        [("f1", [1, 2]), ("f1", None), ("f2", []), ("f2", [3])], "file_name string, items array<int>"
+    )
+    rows = {r.file_name: r["count"] for r in snapshot_counts(df, "file_name").collect()}
+    items = {r.file_name: r["count"] for r in snapshot_counts(df, "file_name", "items").collect()}
+    assert rows == {"f1": 2, "f2": 2} and items == {"f1": 2, "f2": 1}
