@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from listing_risk.functions.text import NOT_WHITESPACE, WORD_CHAR
 
-# The region the reference build pins both join sides to.
+# The region a single-town build pins listings and observations to.
 DEFAULT_REGION = "N3C"
 
 # A Canadian postal code, optionally spaced, not touching a letter, digit or underscore.

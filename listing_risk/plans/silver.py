@@ -29,7 +29,7 @@ def bronze_to_silver(
     """Silver rows: listing columns with a clean price plus their area's climate statistics.
 
     Without ``stations`` every listing and every observation belongs to the one ``region``
-    (all stations pooled), as the original single-town build did. With ``stations``
+    (all stations pooled), for a deployment covering a single town. With ``stations``
     (``station_id, fsa_link``) listings are keyed by the postal area of their address and
     observations by their station's area, and each listing gets its own area's statistics;
     listings without a postal code or without climate for their area are dropped.
