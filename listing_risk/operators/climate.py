@@ -90,7 +90,9 @@ def link_stations(obs: DataFrame, stations: DataFrame) -> DataFrame:
     """Give each observation the postal area its station serves, as ``fsa_link``.
 
     Observations of unknown stations, or of stations without an area, are dropped. Several
-    stations may share an area.
+    stations may share an area. The station table is small: Spark broadcasts it when its
+    estimated size is under the broadcast threshold, and otherwise sort-merge joins, where
+    adaptive execution splits the partition of a station holding a large share of records.
     """
     return obs.join(station_areas(stations), "station_id", "inner")
 
