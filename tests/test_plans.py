@@ -45,3 +45,17 @@ def test_dashboard_metrics_aggregate_partially(spark):
     text = plan(dashboard.dashboard_summary(spark, SMALL))
     assert "partial_" in text or "HashAggregate" in text or "ObjectHashAggregate" in text
     assert "Sort " not in text
+
+
+def test_observation_limit_runs_inside_tasks_before_the_shuffle(spark):
+    text = plan(climate.limit_observations(spark, SMALL))
+    assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_pooled_statistics_are_computed_once(spark):
+    listings = read_table(spark, SMALL, "listing_snapshots")
+    docs = read_table(spark, SMALL, "climate_snapshots")
+    silver = bronze_to_silver(listings, docs)
+    silver.collect()
+    final = silver._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedSubquery" in final
