@@ -25,31 +25,41 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "result_pages")
 
 
+def parse_tasks(spark: SparkSession) -> int:
+    """Parsing tasks wanted at least: one per core, so a small page table still uses them all."""
+    return spark.sparkContext.defaultParallelism
+
+
 def extract_listing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listing card of every stored page."""
-    return ops.extract_listing_cards(_pages(spark, tables_dir))
+    return ops.extract_listing_cards(_pages(spark, tables_dir), min_partitions=parse_tasks(spark))
 
 
 def limit_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten cards of each page, complete or not."""
-    cards = ops.extract_listing_cards(_pages(spark, tables_dir), card_limit=ops.DEFAULT_CARD_LIMIT)
+    cards = ops.extract_listing_cards(
+        _pages(spark, tables_dir), card_limit=ops.DEFAULT_CARD_LIMIT, min_partitions=parse_tasks(spark)
+    )
     return ops.limit_cards(cards).select("page_id", "card_pos", "price_text", "address_text")
 
 
 def drop_incomplete_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards with both a price and an address element, from every page."""
-    cards = ops.drop_incomplete_cards(ops.extract_listing_cards(_pages(spark, tables_dir)))
+    cards = ops.drop_incomplete_cards(
+        ops.extract_listing_cards(_pages(spark, tables_dir), min_partitions=parse_tasks(spark))
+    )
     return cards.select("page_id", "card_pos", "price_text", "address_text")
 
 
 def normalize_card_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every card with stripped price and address and one-line text."""
-    return ops.normalize_card_text(ops.extract_listing_cards(_pages(spark, tables_dir)))
+    cards = ops.extract_listing_cards(_pages(spark, tables_dir), min_partitions=parse_tasks(spark))
+    return ops.normalize_card_text(cards)
 
 
 def cards_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of listing cards on each stored page."""
-    return ops.count_page_cards(_pages(spark, tables_dir))
+    return ops.count_page_cards(_pages(spark, tables_dir), min_partitions=parse_tasks(spark))
 
 
 def land_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +67,7 @@ def land_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns the records that were saved, with their page and card position.
     """
-    records = ops.pages_to_bronze(_pages(spark, tables_dir), RUN_TIME)
+    records = ops.pages_to_bronze(_pages(spark, tables_dir), RUN_TIME, min_partitions=parse_tasks(spark))
     folder = new_work_dir(spark, "land_listing_pages")
     staged = f"{folder}/records"
     # Parse once: the records are staged, then saved as the snapshot from the staged copy.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_risk.jobs.bronze import RUN_TIME
+from listing_risk.jobs.bronze import RUN_TIME, parse_tasks
 from listing_risk.plans import refresh
 from listing_risk.session import new_work_dir
 from listing_risk.sources import layers
@@ -44,4 +44,5 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "weather_stations"),
         paths,
         RUN_TIME,
+        min_partitions=parse_tasks(spark),
     )

@@ -41,7 +41,9 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Spread a CPU-heavy step over at least ``min_partitions`` tasks.
 
-    A large scan already yields many more partitions than cores, and is returned unchanged.
+    Meant for DataFrames read straight from storage, whose partition count is known without
+    running anything. A large scan already yields many more partitions than cores, and is
+    returned unchanged.
     A small table stored as one row group yields a single task; it is redistributed
     round-robin (a user-sized shuffle that adaptive execution keeps as is), so parsing or
     serialising it still uses every core. Streams are returned unchanged.
