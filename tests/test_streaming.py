@@ -64,3 +64,14 @@ def test_gold_metrics_stream_equals_batch(spark, scratch):
     assert got.listing_count == want.listing_count and got.high_risk_count == want.high_risk_count
     assert abs(got.average_price - want.average_price) < 1e-6
     assert got.region_temperature == want.region_temperature
+
+
+def test_jobs_over_an_empty_table(spark, scratch):
+    from listing_risk.jobs import streams
+
+    folder = os.path.join(scratch, "tables")
+    read_table(spark, SMALL, "listing_snapshots").limit(0).write.parquet(f"{folder}/listing_snapshots.parquet")
+    tagged = streams.stream_red_flag_tagging(spark, folder)
+    counted = streams.stream_snapshot_counts(spark, folder)
+    assert tagged.count() == 0 and tagged.columns == ["description_text", "climate_red_flags"]
+    assert counted.count() == 0 and counted.columns == ["file_name", "listings"]
