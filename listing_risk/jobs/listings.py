@@ -229,3 +229,23 @@ SELECT file_name, named_minute, listings, first_ingested, last_ingested,
        CAST(floor((epoch_us(named_minute) - epoch_us(last_ingested)) / 60000000) AS BIGINT) AS minutes_late
 FROM n
 """
+
+
+def price_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fall of a property's parsed price from one sighting to the next."""
+    return quality.price_drops(with_price(_listings(spark, tables_dir)))
+
+
+PRICE_DROPS_SQL = f"""
+WITH priced AS (
+    SELECT address, TRY_CAST(ingested_at AS TIMESTAMP) AS seen, {price_sql('price_str')} AS price
+    FROM listing_snapshots
+), sighted AS (
+    SELECT address, seen, price,
+           lag(seen) OVER (PARTITION BY address ORDER BY seen, price) AS previous_seen,
+           lag(price) OVER (PARTITION BY address ORDER BY seen, price) AS previous_price
+    FROM priced WHERE address IS NOT NULL AND seen IS NOT NULL AND price IS NOT NULL
+)
+SELECT address, previous_seen, previous_price, seen, price, previous_price - price AS price_drop
+FROM sighted WHERE price < previous_price
+"""

@@ -7,9 +7,11 @@ only one small partial row per task through each shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_risk.functions import price_steps
 from listing_risk.functions.flags import tag_flags
 from listing_risk.functions.region import is_fsa, postal_fsa
 from listing_risk.functions.replies import reply_to_flags
@@ -184,3 +186,45 @@ def snapshot_lateness(listings: DataFrame) -> DataFrame:
         "file_name", "named_minute", "listings", "first_ingested", "last_ingested",
         F.floor(lag).cast("bigint").alias("minutes_late"),
     )
+
+
+def price_drops(listings: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each time a property's parsed price fell from one sighting to the next.
+
+    Sightings are rows with an address, a parsed ``price`` and an ingestion time, ordered
+    per address by time, then price. Rows are range-partitioned on (address, time, price),
+    so a property sighted in a third of all rows still spans many tasks; each task compares
+    neighbouring rows of its sorted range, and only the first and last row of every range
+    (two per partition, a proven bound) are compared across range edges.
+    """
+    spark = listings.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    seen = F.col("ingested_at").try_cast("timestamp_ntz")
+    priced = listings.select("address", seen.alias("seen"), "price").where(
+        F.col("address").isNotNull() & F.col("seen").isNotNull() & F.col("price").isNotNull()
+    )
+    order = ["address", "seen", "price"]
+    ranged = priced.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    cloudpickle.register_pickle_by_value(price_steps)  # workers need not have this package
+    steps = ranged.withColumn("part", F.spark_partition_id()).mapInPandas(
+        price_steps.partition_price_steps, price_steps.PRICE_STEP
+    )
+    columns = ["address", "previous_seen", "previous_price", "seen", "price"]
+    inside = steps.where(F.col("kind") == "drop").select(*columns)
+    edges = steps.where(F.col("kind") != "drop")
+    edge_order = Window.orderBy("part", F.col("kind").asc())  # "first" sorts before "last"
+    across = (
+        edges.select(
+            "kind", "address", "seen", "price",
+            F.lag("kind").over(edge_order).alias("_kind"),
+            F.lag("address").over(edge_order).alias("_address"),
+            F.lag("seen").over(edge_order).alias("previous_seen"),
+            F.lag("price").over(edge_order).alias("previous_price"),
+        )
+        .where(
+            (F.col("kind") == "first") & (F.col("_kind") == "last")
+            & (F.col("_address") == F.col("address")) & (F.col("price") < F.col("previous_price"))
+        )
+        .select(*columns)
+    )
+    return inside.unionByName(across).withColumn("price_drop", F.col("previous_price") - F.col("price"))

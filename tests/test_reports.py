@@ -81,3 +81,33 @@ def test_snapshot_counts(spark):
     rows = {r.file_name: r["count"] for r in snapshot_counts(df, "file_name").collect()}
     items = {r.file_name: r["count"] for r in snapshot_counts(df, "file_name", "items").collect()}
     assert rows == {"f1": 2, "f2": 2} and items == {"f1": 2, "f2": 1}
+
+
+def test_price_drops_across_range_partitions(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    from listing_risk.operators.quality import price_drops
+
+    rng = random.Random(11)
+    start = datetime(2026, 1, 1)
+    rows = []
+    for i in range(600):
+        address = "hot" if i % 3 else rng.choice(["a", "b", None])  # one address holds most rows
+        seen = start + timedelta(minutes=rng.randrange(300))
+        price = rng.choice([None, 100, 200, 300, 400])
+        rows.append((address, seen.isoformat(), price))
+    rows.append(("hot", "not a time", 50))
+    df = spark.createDataFrame(rows, "address string, ingested_at string, price int")
+    got = sorted(
+        (r.address, r.previous_seen, r.previous_price, r.seen, r.price, r.price_drop)
+        for r in price_drops(df, partitions=7).collect()
+    )
+    want = []
+    usable = [(a, datetime.fromisoformat(t), p) for a, t, p in rows if a and p is not None and t != "not a time"]
+    for address in {a for a, _, _ in usable}:
+        series = sorted((t, p) for a, t, p in usable if a == address)
+        for (t0, p0), (t1, p1) in zip(series, series[1:]):
+            if p1 < p0:
+                want.append((address, t0, p0, t1, p1, p0 - p1))
+    assert got == sorted(want) and len(want) > 50
