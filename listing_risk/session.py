@@ -46,10 +46,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     returned unchanged.
     A small table stored as one row group yields a single task; it is redistributed
     round-robin (a user-sized shuffle that adaptive execution keeps as is), so parsing or
-    serialising it still uses every core. Streams are returned unchanged.
+    serialising it still uses every core. A stream cannot report its partitions, so each of
+    its micro-batches is spread round-robin; for CPU-bound Python steps the shuffle costs far
+    less than the work it spreads.
     """
     if df.isStreaming:
-        return df
+        return df.repartition(min_partitions or df.sparkSession.sparkContext.defaultParallelism)
     spark = df.sparkSession
     wanted = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= wanted:

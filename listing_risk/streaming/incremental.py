@@ -84,9 +84,12 @@ def clean_reply_stream(calls: DataFrame) -> DataFrame:
     return clean_replies(calls)
 
 
-def page_stream_to_bronze(pages: DataFrame) -> DataFrame:
-    """Bronze listing records of each arriving page, stamped with its batch's run time."""
-    return pages_to_bronze(pages, at=None)
+def page_stream_to_bronze(pages: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Bronze listing records of each arriving page, stamped with its batch's run time.
+
+    ``min_partitions`` spreads every micro-batch over that many parsing tasks.
+    """
+    return pages_to_bronze(pages, at=None, min_partitions=min_partitions)
 
 
 def enrich_listing_stream(listings: DataFrame, area_stats: DataFrame) -> DataFrame:
