@@ -249,3 +249,8 @@ WITH priced AS (
 SELECT address, previous_seen, previous_price, seen, price, previous_price - price AS price_drop
 FROM sighted WHERE price < previous_price
 """
+
+
+def area_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per postal area and month: priced listings, mean and approximate median price."""
+    return quality.area_price_trend(with_price(with_postal_fsa(_listings(spark, tables_dir))))

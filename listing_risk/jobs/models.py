@@ -85,3 +85,8 @@ SELECT call_id, lexicon_flags, model_flags,
        coalesce({_label_set_sql('lexicon_flags')} = {_label_set_sql('model_flags')}, false) AS agree
 FROM flagged
 """
+
+
+def model_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model: calls, failures, approximate median and 90th percentile duration."""
+    return quality.model_latency_report(_calls(spark, tables_dir))

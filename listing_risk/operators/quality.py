@@ -228,3 +228,38 @@ def price_drops(listings: DataFrame, partitions: int | None = None) -> DataFrame
         .select(*columns)
     )
     return inside.unionByName(across).withColumn("price_drop", F.col("previous_price") - F.col("price"))
+
+
+def area_price_trend(listings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per postal area and month of ingestion: priced listings, mean and approximate median
+    price (rank error at most ``1 / accuracy`` of the group's rows). Rows without an area,
+    a parsed price or a readable ingestion time are left out."""
+    month = F.date_format(F.col("ingested_at").try_cast("timestamp_ntz"), "yyyy-MM")
+    priced = listings.select("fsa", month.alias("month"), "price").where(
+        F.col("fsa").isNotNull() & F.col("month").isNotNull() & F.col("price").isNotNull()
+    )
+    return priced.groupBy("fsa", "month").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("price").alias("average_price"),
+        F.percentile_approx("price", 0.5, accuracy).alias("median_price"),
+    )
+
+
+def model_latency_report(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per model: calls, failed calls, and for successful calls the approximate median and
+    90th percentile of ``total_duration`` (nanoseconds) and the mean ``eval_count``."""
+    ok = F.col("error").isNull()
+    duration = F.when(ok, F.col("total_duration"))
+    quantiles = F.percentile_approx(duration, [0.5, 0.9], accuracy)
+    stats = calls.groupBy("model").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.count_if(~ok).alias("failed"),
+        quantiles.alias("_q"),
+        F.avg(F.when(ok, F.col("eval_count"))).alias("average_eval_count"),
+    )
+    return stats.select(
+        "model", "calls", "failed",
+        F.col("_q")[0].alias("median_duration"),
+        F.col("_q")[1].alias("p90_duration"),
+        "average_eval_count",
+    )

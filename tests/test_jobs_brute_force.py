@@ -182,3 +182,44 @@ def test_format_metrics(spark, tables_dir):
         assert text.average_price_text == f"${summary.average_price:,.0f}" or math.isclose(
             summary.average_price % 1, 0.5)
     assert text.region_temperature_text == f"{summary.region_temperature:.1f}°C"
+
+
+def within_rank(values, q, value, slack):
+    values = sorted(values)
+    first, last = bisect.bisect_left(values, value) + 1, bisect.bisect_right(values, value)
+    return first <= last and first - slack - 1 <= q * len(values) <= last + slack + 1
+
+
+@FOLDERS
+def test_area_price_trend(spark, tables_dir):
+    keyed = with_price(with_postal_fsa(spark.read.parquet(f"{tables_dir}/listing_snapshots.parquet")))
+    groups = {}
+    for r in keyed.where("fsa is not null and price is not null").collect():
+        month = r.ingested_at[:7] if re.match(r"\d{4}-\d{2}-\d{2}T", r.ingested_at or "") else None
+        if month:
+            groups.setdefault((r.fsa, month), []).append(r.price)
+    rows = listings.area_price_trend(spark, tables_dir).collect()
+    assert {(r.fsa, r.month) for r in rows} == set(groups)
+    for r in rows:
+        prices = groups[(r.fsa, r.month)]
+        assert r.listings == len(prices)
+        assert abs(r.average_price - sum(prices) / len(prices)) < 1e-6
+        assert within_rank(prices, 0.5, r.median_price, 0.01 * len(prices))
+
+
+@FOLDERS
+def test_model_latency_report(spark, tables_dir):
+    from listing_risk.jobs import models
+
+    calls = duckdb.sql(
+        f"SELECT model, error IS NULL, total_duration, eval_count FROM '{tables_dir}/model_calls.parquet'"
+    ).fetchall()
+    for r in models.model_latency_report(spark, tables_dir).collect():
+        mine = [c for c in calls if c[0] == r.model]
+        ok = [c for c in mine if c[1]]
+        assert r.calls == len(mine) and r.failed == len(mine) - len(ok)
+        durations = [c[2] for c in ok if c[2] is not None]
+        assert within_rank(durations, 0.5, r.median_duration, 0.01 * len(durations))
+        assert within_rank(durations, 0.9, r.p90_duration, 0.01 * len(durations))
+        counts = [c[3] for c in ok if c[3] is not None]
+        assert abs(r.average_eval_count - sum(counts) / len(counts)) < 1e-6
