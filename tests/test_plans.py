@@ -59,3 +59,30 @@ def test_pooled_statistics_are_computed_once(spark):
     silver.collect()
     final = silver._jdf.queryExecution().executedPlan().toString()
     assert "ReusedSubquery" in final
+
+
+def test_unmatched_listings_anti_join_is_broadcast(spark):
+    text = plan(climate.unmatched_listings(spark, SMALL))
+    assert "BroadcastHashJoin" in text and "LeftAnti" in text and "SortMergeJoin" not in text
+
+
+def test_reports_aggregate_inside_tasks_before_shuffling(spark):
+    from listing_risk.jobs import listings
+
+    for df in (
+        listings.duplicate_listing_rows(spark, SMALL),
+        listings.approx_price_quantiles_by_region(spark, SMALL),
+        listings.approx_distinct_addresses_by_region(spark, SMALL),
+        listings.listing_price_history(spark, SMALL),
+        climate.climate_stats(spark, SMALL),
+    ):
+        text = plan(df)
+        assert "partial_" in text, text
+
+
+def test_price_drops_never_group_a_whole_address(spark):
+    from listing_risk.jobs import listings
+
+    text = plan(listings.price_drops(spark, SMALL))
+    assert "rangepartitioning(address" in text
+    assert "hashpartitioning(address" not in text
