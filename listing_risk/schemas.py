@@ -40,6 +40,60 @@ CLIMATE_DOCUMENT = T.StructType(
     ]
 )
 
+# A whole daily-climate response as the weather service returns it, every field declared.
+CLIMATE_RESPONSE = T.StructType(
+    [
+        T.StructField("type", T.StringType()),
+        T.StructField("numberMatched", T.LongType()),
+        T.StructField("numberReturned", T.LongType()),
+        T.StructField("timeStamp", T.StringType()),
+        T.StructField(
+            "features",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("type", T.StringType()),
+                        T.StructField("id", T.StringType()),
+                        T.StructField(
+                            "geometry",
+                            T.StructType(
+                                [
+                                    T.StructField("type", T.StringType()),
+                                    T.StructField("coordinates", T.ArrayType(T.DoubleType())),
+                                ]
+                            ),
+                        ),
+                        T.StructField(
+                            "properties",
+                            T.StructType(
+                                [
+                                    T.StructField("STN_ID", T.LongType()),
+                                    T.StructField("STATION_NAME", T.StringType()),
+                                    T.StructField("CLIMATE_IDENTIFIER", T.StringType()),
+                                    T.StructField("PROVINCE_CODE", T.StringType()),
+                                    T.StructField("LOCAL_DATE", T.StringType()),
+                                    T.StructField("LOCAL_YEAR", T.LongType()),
+                                    T.StructField("LOCAL_MONTH", T.LongType()),
+                                    T.StructField("LOCAL_DAY", T.LongType()),
+                                    T.StructField("MAX_TEMPERATURE", T.DoubleType()),
+                                    T.StructField("MAX_TEMPERATURE_FLAG", T.StringType()),
+                                    T.StructField("MIN_TEMPERATURE", T.DoubleType()),
+                                    T.StructField("MIN_TEMPERATURE_FLAG", T.StringType()),
+                                    T.StructField("MEAN_TEMPERATURE", T.DoubleType()),
+                                    T.StructField("TOTAL_PRECIPITATION", T.DoubleType()),
+                                    T.StructField("TOTAL_PRECIPITATION_FLAG", T.StringType()),
+                                    T.StructField("TOTAL_RAIN", T.DoubleType()),
+                                    T.StructField("TOTAL_SNOW", T.DoubleType()),
+                                ]
+                            ),
+                        ),
+                    ]
+                )
+            ),
+        ),
+    ]
+)
+
 SILVER = T.StructType(
     [
         T.StructField("price", T.IntegerType()),
