@@ -195,7 +195,8 @@ def price_drops(listings: DataFrame, partitions: int | None = None) -> DataFrame
     per address by time, then price. Rows are range-partitioned on (address, time, price),
     so a property sighted in a third of all rows still spans many tasks; each task compares
     neighbouring rows of its sorted range, and only the first and last row of every range
-    (two per partition, a proven bound) are compared across range edges.
+    (two per partition, a proven bound) are compared across range edges. Spark reuses the
+    range shuffle for both; only the vectorised per-range step runs twice.
     """
     spark = listings.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
