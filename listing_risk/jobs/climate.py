@@ -244,3 +244,33 @@ FROM days d JOIN weather_stations s ON d.station_id = s.station_id
 WHERE s.fsa_link IS NOT NULL
 GROUP BY s.fsa_link
 """
+
+
+def station_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per postal area used by listings: listings, linked stations, their years, records."""
+    obs = ops.flatten_features(_docs(spark, tables_dir), ("station_id",), keep=())
+    listings = read_table(spark, tables_dir, "listing_snapshots")
+    return quality.station_coverage(listings, _stations(spark, tables_dir), obs)
+
+
+STATION_COVERAGE_SQL = f"""
+WITH {OBSERVATIONS_CTE},
+areas AS (
+    SELECT {postal_sql('address')} AS fsa, count(*) AS listings FROM listing_snapshots
+    WHERE {postal_sql('address')} IS NOT NULL GROUP BY 1
+),
+linked AS (
+    SELECT * FROM weather_stations WHERE fsa_link IS NOT NULL AND regexp_matches(fsa_link, '^[A-Z][0-9][A-Z]$')
+),
+per_area AS (
+    SELECT fsa_link AS fsa, count(*) AS stations, min(first_year) AS first_year, max(last_year) AS last_year
+    FROM linked GROUP BY fsa_link
+),
+delivered AS (
+    SELECT s.fsa_link AS fsa, count(*) AS observations FROM obs o JOIN linked s ON o.station_id = s.station_id
+    GROUP BY s.fsa_link
+)
+SELECT a.fsa, a.listings, coalesce(p.stations, 0) AS stations, p.first_year, p.last_year,
+       coalesce(d.observations, 0) AS observations
+FROM areas a LEFT JOIN per_area p ON a.fsa = p.fsa LEFT JOIN delivered d ON a.fsa = d.fsa
+"""

@@ -264,3 +264,43 @@ def model_latency_report(calls: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.col("_q")[1].alias("p90_duration"),
         "average_eval_count",
     )
+
+
+def station_coverage(listings: DataFrame, stations: DataFrame, obs: DataFrame) -> DataFrame:
+    """Per postal area that listings use: its listing rows, the stations linked to it, their
+    first and last years, and the daily records those stations delivered (copies counted).
+
+    Areas without a station show 0 stations and 0 records. Each side is aggregated to at
+    most one row per area (6,760 possible values) before the joins.
+    """
+    areas = (
+        listings.select(postal_fsa(F.col("address")).alias("fsa"))
+        .where(F.col("fsa").isNotNull())
+        .groupBy("fsa")
+        .agg(F.count(F.lit(1)).alias("listings"))
+    )
+    linked = stations.where(F.col("fsa_link").isNotNull() & is_fsa(F.col("fsa_link")))
+    per_area = linked.groupBy(F.col("fsa_link").alias("fsa")).agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+    )
+    delivered = (
+        obs.groupBy("station_id")
+        .agg(F.count(F.lit(1)).alias("_records"))
+        .join(linked.select("station_id", "fsa_link"), "station_id")
+        .groupBy(F.col("fsa_link").alias("fsa"))
+        .agg(F.sum("_records").alias("observations"))
+    )
+    return (
+        areas.join(F.broadcast(per_area), "fsa", "left")
+        .join(F.broadcast(delivered), "fsa", "left")
+        .select(
+            "fsa",
+            "listings",
+            F.coalesce("stations", F.lit(0)).cast("bigint").alias("stations"),
+            "first_year",
+            "last_year",
+            F.coalesce("observations", F.lit(0)).cast("bigint").alias("observations"),
+        )
+    )
