@@ -200,11 +200,11 @@ WITH l AS (
     FROM listing_snapshots
 )
 SELECT address, count(*) AS listings, min(seen) AS first_seen, max(seen) AS last_seen,
-       arg_min(price, (seen, price)) FILTER (WHERE price IS NOT NULL) AS first_price,
-       arg_max(price, (seen, price)) FILTER (WHERE price IS NOT NULL) AS latest_price,
+       arg_min(price, (seen, price)) FILTER (WHERE price IS NOT NULL AND seen IS NOT NULL) AS first_price,
+       arg_max(price, (seen, price)) FILTER (WHERE price IS NOT NULL AND seen IS NOT NULL) AS latest_price,
        min(price) AS lowest_price,
-       arg_max(price, (seen, price)) FILTER (WHERE price IS NOT NULL)
-           - arg_min(price, (seen, price)) FILTER (WHERE price IS NOT NULL) AS price_change
+       arg_max(price, (seen, price)) FILTER (WHERE price IS NOT NULL AND seen IS NOT NULL)
+           - arg_min(price, (seen, price)) FILTER (WHERE price IS NOT NULL AND seen IS NOT NULL) AS price_change
 FROM l GROUP BY address
 """
 

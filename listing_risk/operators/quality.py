@@ -150,12 +150,13 @@ def listing_price_history(listings: DataFrame) -> DataFrame:
     last seen, its first, latest and lowest parsed price, and the change from first to latest.
 
     Listings reappear across snapshots, sometimes at a lower price. ``first``/``latest`` go
-    by ingestion time (ties broken by price); rows without a parsed price are counted but
-    carry no price. One aggregation, partial per task, so a much-relisted property costs
+    by ingestion time (ties broken by price) among rows with a readable time; rows without a
+    parsed price are counted but carry no price. One aggregation, partial per task, so a much-relisted property costs
     no more than any other.
     """
     seen = F.col("ingested_at").try_cast("timestamp_ntz")
-    priced = F.when(F.col("price").isNotNull(), F.struct(seen.alias("t"), F.col("price").alias("p")))
+    timed = F.col("price").isNotNull() & seen.isNotNull()
+    priced = F.when(timed, F.struct(seen.alias("t"), F.col("price").alias("p")))
     history = listings.groupBy("address").agg(
         F.count(F.lit(1)).alias("listings"),
         F.min(seen).alias("first_seen"),

@@ -111,3 +111,14 @@ def test_price_drops_across_range_partitions(spark):
             if p1 < p0:
                 want.append((address, t0, p0, t1, p1, p0 - p1))
     assert got == sorted(want) and len(want) > 50
+
+
+def test_price_history_ignores_unreadable_times_for_first_and_latest(spark):
+    from listing_risk.operators.quality import listing_price_history
+
+    df = spark.createDataFrame(
+        [("a", "garbled", 50), ("a", "2026-01-02T00:00:00", 300), ("a", "2026-01-01T00:00:00", 200), ("a", None, None)],
+        "address string, ingested_at string, price int",
+    )
+    row = listing_price_history(df).collect()[0]
+    assert (row.listings, row.first_price, row.latest_price, row.lowest_price, row.price_change) == (4, 200, 300, 50, 100)
