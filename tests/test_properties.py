@@ -141,3 +141,23 @@ def test_metrics_do_not_depend_on_partitioning(spark, rows):
         assert abs(one.average_price - many.average_price) < 1e-6
     by_region = reports.high_risk_by_region(df.repartition(3)).collect()
     assert sum(r.high_risk for r in by_region) == one.high_risk_count
+
+
+# Made-up, deliberately malformed markup fragments.
+MARKUP = [
+    "<div class='cardCon'>", "</div>", "<p>", "</p>", "<br>", "<br/>", "</br>", "<script>", "</script>",
+    "<style>", "</style>", "<!--", "-->", "<!", "<?x", "&amp;", "&#36;", "&bogus;", "&", "<", ">", "'",
+    "<span class='listingCardPrice'>", "<b class=listingCardAddress>", "<li>", "<ul>", "</ul>", "text ",
+    " \n\t", "<a href='x'", "<div class", "=", "</", "<DIV CLASS=cardCon>", "\x00", "<h1>", "<td>",
+]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(MARKUP), max_size=40).map("".join), st.integers(0, 400))
+def test_parser_never_fails_on_malformed_pages(page, cut):
+    from listing_risk.functions.html_cards import parse_cards
+
+    for document in (page, page[:cut]):
+        cards = parse_cards(document)
+        assert all(isinstance(text, str) and "\n\n" not in text for _, _, text in cards)
+        assert all(p is None or isinstance(p, str) for p, _, _ in cards)
