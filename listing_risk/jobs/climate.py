@@ -274,3 +274,21 @@ SELECT a.fsa, a.listings, coalesce(p.stations, 0) AS stations, p.first_year, p.l
        coalesce(d.observations, 0) AS observations
 FROM areas a LEFT JOIN per_area p ON a.fsa = p.fsa LEFT JOIN delivered d ON a.fsa = d.fsa
 """
+
+
+def climate_record_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and year: delivered days and the days missing between first and last."""
+    obs = ops.flatten_features(_docs(spark, tables_dir), ("station_id", "local_date"), keep=())
+    return quality.climate_record_gaps(obs)
+
+
+CLIMATE_RECORD_GAPS_SQL = f"""
+WITH {OBSERVATIONS_CTE},
+days AS (
+    SELECT DISTINCT station_id, TRY_CAST(substr(local_date, 1, 10) AS DATE) AS day FROM obs
+    WHERE TRY_CAST(substr(local_date, 1, 10) AS DATE) IS NOT NULL
+)
+SELECT station_id, CAST(year(day) AS INTEGER) AS year, count(*) AS days, min(day) AS first_day, max(day) AS last_day,
+       CAST(date_diff('day', min(day), max(day)) + 1 - count(*) AS BIGINT) AS missing_days
+FROM days GROUP BY station_id, year(day)
+"""

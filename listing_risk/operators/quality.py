@@ -305,3 +305,26 @@ def station_coverage(listings: DataFrame, stations: DataFrame, obs: DataFrame) -
             F.coalesce("observations", F.lit(0)).cast("bigint").alias("observations"),
         )
     )
+
+
+def climate_record_gaps(obs: DataFrame) -> DataFrame:
+    """Per station and year: delivered days, the span from the first to the last delivered
+    day, and the days missing inside that span. Copies of a day count once; records without
+    a readable date are left out. Copies collapse inside each task before either shuffle."""
+    day = F.substring(F.col("local_date"), 1, 10).try_cast("date")
+    days = (
+        obs.select("station_id", day.alias("day"))
+        .where(F.col("day").isNotNull())
+        .groupBy("station_id", "day")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    per_year = days.groupBy("station_id", F.year("day").alias("year")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+    span = F.datediff("last_day", "first_day") + 1
+    return per_year.select(
+        "station_id", "year", "days", "first_day", "last_day",
+        (span - F.col("days")).cast("bigint").alias("missing_days"),
+    )

@@ -127,3 +127,21 @@ def test_unfilled_area_without_any_high_has_null_mean(spark):
     only_missing = [feature("a", 1, "2020-01-01", 2020, None, None, 1.0)]
     obs = project_observations(docs(spark, [("f", only_missing)]))
     assert [tuple(r) for r in climate_stats(obs, stations).collect()] == [("N3C", None, 1.0)]
+
+
+def test_climate_record_gaps(spark):
+    from datetime import date
+
+    from listing_risk.operators.quality import climate_record_gaps
+
+    obs = spark.createDataFrame(
+        [(1, "2020-01-01 00:00:00"), (1, "2020-01-01 00:00:00"), (1, "2020-01-05 00:00:00"),
+         (1, "2021-03-01 00:00:00"), (1, "not a date"), (None, "2020-02-02 00:00:00")],
+        "station_id bigint, local_date string",
+    )
+    got = sorted((tuple(r) for r in climate_record_gaps(obs).collect()), key=str)
+    assert got == sorted([
+        (1, 2020, 2, date(2020, 1, 1), date(2020, 1, 5), 3),
+        (1, 2021, 1, date(2021, 3, 1), date(2021, 3, 1), 0),
+        (None, 2020, 1, date(2020, 2, 2), date(2020, 2, 2), 0),
+    ], key=str)
