@@ -292,3 +292,32 @@ SELECT station_id, CAST(year(day) AS INTEGER) AS year, count(*) AS days, min(day
        CAST(date_diff('day', min(day), max(day)) + 1 - count(*) AS BIGINT) AS missing_days
 FROM days GROUP BY station_id, year(day)
 """
+
+
+def seasonal_climate_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per postal area and season: mean daily high and total precipitation."""
+    obs = ops.fill_missing(
+        ops.project_observations(_docs(spark, tables_dir), ("station_id", "month", "max_temp", "precip"))
+    )
+    return ops.seasonal_climate_stats(obs, _stations(spark, tables_dir))
+
+
+SEASONAL_CLIMATE_STATS_SQL = """
+WITH obs AS (
+    SELECT f.properties.STN_ID AS station_id,
+           f.properties.LOCAL_MONTH AS month,
+           coalesce(CAST(f.properties.MAX_TEMPERATURE AS FLOAT), 0) AS max_temp,
+           coalesce(CAST(f.properties.TOTAL_PRECIPITATION AS FLOAT), 0) AS precip
+    FROM (SELECT unnest(features) AS f FROM climate_snapshots)
+), seasonal AS (
+    SELECT *, CASE WHEN month IN (12, 1, 2) THEN 'winter' WHEN month IN (3, 4, 5) THEN 'spring'
+                   WHEN month IN (6, 7, 8) THEN 'summer' WHEN month IN (9, 10, 11) THEN 'autumn' END AS season
+    FROM obs
+)
+SELECT s.fsa_link, o.season,
+       avg(CAST(o.max_temp AS DOUBLE)) AS avg_max_temp,
+       sum(CAST(o.precip AS DOUBLE)) AS total_precip
+FROM seasonal o JOIN weather_stations s ON o.station_id = s.station_id
+WHERE s.fsa_link IS NOT NULL AND o.season IS NOT NULL
+GROUP BY s.fsa_link, o.season
+"""

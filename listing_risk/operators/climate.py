@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_risk.functions.region import is_fsa
@@ -25,6 +25,7 @@ OBSERVATION_FIELDS = {
     "station_id": "properties.STN_ID",
     "local_date": "properties.LOCAL_DATE",
     "year": "properties.LOCAL_YEAR",
+    "month": "properties.LOCAL_MONTH",
     "max_temp": "properties.MAX_TEMPERATURE",
     "min_temp": "properties.MIN_TEMPERATURE",
     "precip": "properties.TOTAL_PRECIPITATION",
@@ -208,3 +209,23 @@ def distinct_days(obs: DataFrame) -> DataFrame:
         F.max_by(F.struct(*values), F.struct(saved.alias("saved"), F.col("file_name"))).alias("_v")
     )
     return latest.select("station_id", "local_date", "_v.*").select(*obs.columns).unionByName(undated)
+
+
+def season_of_month(month: Column) -> Column:
+    """Meteorological season of a month number: winter (Dec–Feb), spring, summer, autumn."""
+    return (
+        F.when(month.isin(12, 1, 2), F.lit("winter"))
+        .when(month.isin(3, 4, 5), F.lit("spring"))
+        .when(month.isin(6, 7, 8), F.lit("summer"))
+        .when(month.isin(9, 10, 11), F.lit("autumn"))
+    )
+
+
+def seasonal_climate_stats(obs: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per postal area and season: mean daily high and total precipitation over all years.
+
+    ``obs`` holds ``station_id``, ``month``, ``max_temp`` and ``precip`` (filled as for
+    :func:`climate_stats`); records without a valid month are left out.
+    """
+    seasonal = obs.withColumn("season", season_of_month(F.col("month"))).where(F.col("season").isNotNull())
+    return climate_stats(seasonal.drop("month"), stations, by=("season",), precip_name="total_precip")

@@ -145,3 +145,15 @@ def test_climate_record_gaps(spark):
         (1, 2021, 1, date(2021, 3, 1), date(2021, 3, 1), 0),
         (None, 2020, 1, date(2020, 2, 2), date(2020, 2, 2), 0),
     ], key=str)
+
+
+def test_seasonal_climate_stats(spark):
+    from listing_risk.operators.climate import seasonal_climate_stats
+
+    obs = spark.createDataFrame(
+        [(1, 1, -5.0, 1.0), (1, 12, -7.0, 2.0), (1, 7, 25.0, 3.0), (2, 7, 27.0, 0.5), (1, 13, 99.0, 9.0), (1, None, 99.0, 9.0)],
+        "station_id bigint, month bigint, max_temp float, precip float",
+    )
+    stations = spark.createDataFrame([(1, "N3C"), (2, "N3C")], STATIONS)
+    got = {(r.fsa_link, r.season): (r.avg_max_temp, r.total_precip) for r in seasonal_climate_stats(obs, stations).collect()}
+    assert got == {("N3C", "winter"): (-6.0, 3.0), ("N3C", "summer"): (26.0, 3.5)}
