@@ -200,7 +200,8 @@ FROM gold_listings
 
 def preview_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five gold rows by address, then flags: address and flags."""
-    return reports.preview(_gold(spark, tables_dir), ["address", "climate_red_flags"], ["address", "climate_red_flags"])
+    columns = ["address", "climate_red_flags"]
+    return reports.preview(_gold(spark, tables_dir), columns, order_by=columns)
 
 
 PREVIEW_GOLD_SQL = """

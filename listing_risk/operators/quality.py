@@ -25,7 +25,9 @@ def rows_per_key(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def snapshot_counts(df: DataFrame, by: str, array_column: str | None = None, name: str = "count") -> DataFrame:
+def snapshot_counts(
+    df: DataFrame, by: str, array_column: str | None = None, name: str = "count"
+) -> DataFrame:
     """Ingestion counts per ``by`` value: rows, or with ``array_column`` the elements of that
     array summed (0 for null or empty), as column ``name``."""
     if array_column is None:
@@ -110,9 +112,8 @@ def lexicon_model_agreement(calls: DataFrame) -> DataFrame:
         tag_flags(call_description(F.col("messages"))).alias("lexicon_flags"),
         reply_to_flags(F.col("message.content"), F.col("error")).alias("model_flags"),
     )
-    return compared.withColumn(
-        "agree", F.coalesce(_label_set(F.col("lexicon_flags")) == _label_set(F.col("model_flags")), F.lit(False))
-    )
+    same = _label_set(F.col("lexicon_flags")) == _label_set(F.col("model_flags"))
+    return compared.withColumn("agree", F.coalesce(same, F.lit(False)))
 
 
 def approx_price_quantiles(listings: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -151,8 +152,8 @@ def listing_price_history(listings: DataFrame) -> DataFrame:
 
     Listings reappear across snapshots, sometimes at a lower price. ``first``/``latest`` go
     by ingestion time (ties broken by price) among rows with a readable time; rows without a
-    parsed price are counted but carry no price. One aggregation, partial per task, so a much-relisted property costs
-    no more than any other.
+    parsed price are counted but carry no price. One aggregation, partial per task, so a
+    much-relisted property costs no more than any other.
     """
     seen = F.col("ingested_at").try_cast("timestamp_ntz")
     timed = F.col("price").isNotNull() & seen.isNotNull()

@@ -108,7 +108,8 @@ def snapshot_count_stream(listings: DataFrame) -> DataFrame:
 
 def station_partial_stream(docs: DataFrame) -> DataFrame:
     """Running per-station sums of filled daily highs and precipitation, and record counts."""
-    obs = climate_ops.fill_missing(climate_ops.project_observations(docs, ("station_id", "max_temp", "precip")))
+    measured = climate_ops.project_observations(docs, ("station_id", "max_temp", "precip"))
+    obs = climate_ops.fill_missing(measured)
     return obs.groupBy("station_id").agg(
         F.sum("max_temp").alias("max_temp_sum"),
         F.count("max_temp").alias("observations"),
