@@ -75,3 +75,19 @@ def test_jobs_over_an_empty_table(spark, scratch):
     counted = streams.stream_snapshot_counts(spark, folder)
     assert tagged.count() == 0 and tagged.columns == ["description_text", "climate_red_flags"]
     assert counted.count() == 0 and counted.columns == ["file_name", "listings"]
+
+
+def test_continuous_query_can_be_drained_and_stopped(spark, scratch):
+    calls = read_table(spark, SMALL, "model_calls")
+    source = os.path.join(scratch, "source")
+    calls.write.parquet(os.path.join(source, "first"))
+    sink, checkpoint = os.path.join(scratch, "out"), os.path.join(scratch, "checkpoint")
+    stream = inc.read_stream(spark, f"{source}/*", calls.schema)
+    query = inc.run_append(inc.clean_reply_stream(stream), sink, checkpoint, once=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(sink)
+    assert got.count() == calls.count()
+    assert got.select("call_id").distinct().count() == calls.count()
