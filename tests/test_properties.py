@@ -161,3 +161,34 @@ def test_parser_never_fails_on_malformed_pages(page, cut):
         cards = parse_cards(document)
         assert all(isinstance(text, str) and "\n\n" not in text for _, _, text in cards)
         assert all(p is None or isinstance(p, str) for p, _, _ in cards)
+
+
+sightings = st.lists(
+    st.tuples(
+        st.sampled_from(["a", "b", "hot", "hot", "hot", None]),
+        st.integers(0, 40),
+        st.one_of(st.none(), st.sampled_from([100, 200, 300])),
+    ),
+    max_size=80,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sightings, st.integers(1, 9))
+def test_price_drops_match_brute_force(spark, rows, partitions):
+    from datetime import datetime, timedelta
+
+    from listing_risk.operators.quality import price_drops
+
+    start = datetime(2026, 1, 1)
+    table = [(a, (start + timedelta(hours=h)).isoformat(), p) for a, h, p in rows]
+    df = spark.createDataFrame(table, "address string, ingested_at string, price int")
+    got = sorted(
+        (r.address, r.previous_seen, r.previous_price, r.seen, r.price)
+        for r in price_drops(df, partitions=partitions).collect()
+    )
+    want = []
+    for address in {a for a, _, p in rows if a is not None}:
+        series = sorted((start + timedelta(hours=h), p) for a, h, p in rows if a == address and p is not None)
+        want += [(address, t0, p0, t1, p1) for (t0, p0), (t1, p1) in zip(series, series[1:]) if p1 < p0]
+    assert got == sorted(want)
