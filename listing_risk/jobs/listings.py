@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from listing_risk.functions.text import NOT_WHITESPACE
 from listing_risk.jobs.sqlparts import postal_sql, price_sql, tag_sql
 from listing_risk.operators import quality
 from listing_risk.operators.flags import build_prompts as add_prompts
@@ -47,10 +48,9 @@ def address_token_fsa(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_address_token(_listings(spark, tables_dir), "fsa_token").select("address", "fsa_token")
 
 
-ADDRESS_TOKEN_FSA_SQL = r"""
+ADDRESS_TOKEN_FSA_SQL = f"""
 WITH t AS (
-    SELECT address,
-           regexp_extract_all(address, '[^\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+') AS tokens
+    SELECT address, regexp_extract_all(address, '{NOT_WHITESPACE}+') AS tokens
     FROM listing_snapshots
 )
 SELECT address,
