@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_risk.llm import bpe, exact_dedup, language, quality, samples, simhash, toxicity
+from listing_risk.llm import bpe, decontaminate, exact_dedup, language, quality, samples, secrets, simhash, toxicity
 from listing_risk.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
+def read_vocabulary(tokenizer_dir: str | None = None) -> bytes:
+    """The rank file in a folder of tokenizers, by default the one that TOKENIZER_DIR names."""
+    return bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+
+
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and digests of every document's ids and of the bytes decoded from them."""
-    ranks = bpe.read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    ranks = read_vocabulary(tokenizer_dir)
     encoded = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
     return encoded.select(
         "doc_id",
@@ -25,17 +31,27 @@ def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     )
 
 
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the items."""
+    return decontaminate.find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents have the same text, and which one of each group stays."""
     return exact_dedup.exact_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def learned_quality(spark: SparkSession, tables_dir: str) -> np.ndarray:
+    """Quality weights from the labelled documents, without the third that is held out."""
+    labels = read_table(spark, tables_dir, "labels").where(~samples.held_out("doc_id", parts=3, part=1))
+    return quality.fit_quality(read_table(spark, tables_dir, "documents"), labels.select("doc_id", F.col("quality").alias("label")))
+
+
 def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document, learned from two thirds of the labelled ones."""
-    docs = read_table(spark, tables_dir, "documents")
+    score = quality.quality_score(F.col("text"), learned_quality(spark, tables_dir))
     held_out = samples.held_out("doc_id", parts=3, part=1)
-    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), quality.fit_quality(docs, labels)).alias("score"))
+    scored = read_table(spark, tables_dir, "documents").select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -61,3 +77,19 @@ def identify_document_language(spark: SparkSession, tables_dir: str) -> DataFram
     found = language.identify_language(F.col("text"), language.fit_profiles(docs.where(~held_out)))
     guessed = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return guessed.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document, and which of them only few sources have."""
+    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"), owner_col="source")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.BASE_KINDS),
+        F.sha2(secrets.spans_text(of_kind(*secrets.BASE_KINDS)), 256).alias("base_sha256"),
+        secrets.spans_text(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda span: span["live"])).cast("long").alias("n_live"),
+    )
