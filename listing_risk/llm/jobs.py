@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_risk.llm import bpe, decontaminate, exact_dedup, language, quality, samples, secrets, simhash, toxicity
+from listing_risk.llm import bpe, decontaminate, exact_dedup, language, quality, repeats, samples, secrets, simhash, toxicity
 from listing_risk.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -93,3 +93,9 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         secrets.spans_text(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda span: span["live"])).cast("long").alias("n_live"),
     )
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that start earlier."""
+    found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
