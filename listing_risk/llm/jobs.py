@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_risk.llm import bpe, decontaminate, exact_dedup, language, quality, repeats, samples, secrets, simhash, toxicity
+from listing_risk.llm import bpe, decontaminate, exact_dedup, language, quality, repeats, samples, secret_scan, simhash, toxicity
 from listing_risk.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -81,16 +81,16 @@ def identify_document_language(spark: SparkSession, tables_dir: str) -> DataFram
 
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document, and which of them only few sources have."""
-    found = secrets.find_secrets(read_table(spark, tables_dir, "documents"), owner_col="source")
+    found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"), owner_col="source")
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     return found.select(
         "doc_id",
-        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.BASE_KINDS),
-        F.sha2(secrets.spans_text(of_kind(*secrets.BASE_KINDS)), 256).alias("base_sha256"),
-        secrets.spans_text(F.col("spans")).alias("spans"),
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.BASE_KINDS),
+        F.sha2(secret_scan.spans_text(of_kind(*secret_scan.BASE_KINDS)), 256).alias("base_sha256"),
+        secret_scan.spans_text(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda span: span["live"])).cast("long").alias("n_live"),
     )
 

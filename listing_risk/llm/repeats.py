@@ -8,7 +8,7 @@ to whole windows of ``WINDOW`` bytes, and equal windows get equal ones.
 Sorting all windows of a corpus would take far more room than the corpus, so they are refined in steps:
 
 1. *Buckets.* Each window belongs to the bucket of the lowest of its q-grams' identifiers. Equal windows
-   fall into the same bucket, and about 40 neighbouring ones share it; such a run is one row.
+   fall into the same bucket, and about 25 neighbouring ones share it; such a run is one row.
    Buckets with one run in the whole corpus hold nothing repeated and are dropped.
 2. *Runs.* In a bucket, a run equal to an earlier one repeats in full. If all runs of a bucket are
    equal, the first needs no further look.
@@ -25,23 +25,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_risk.llm.storage import kept
+from listing_risk.llm.storage import stored
 
 WINDOW = 100
-GRAM = 24
+GRAM = 48
 #: Bytes that a task looks at together; longer texts are taken in parts.
 PART = 1 << 21
 
+#: Stands for a missing id.
+NO_ID = -(1 << 63)
+
 BYTE_IDS = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 STEP = 0x9E3779B97F4A7C15
 
 #: What is known of a run: nothing yet; that its bucket has different runs; that it repeats; that its windows must be looked at.
 OPEN, MIXED_BUCKET, REPEATS, LOOK = range(4)
 
-RUNS = "bucket long, content long, doc long, start int, windows int, state int"
+#: A run's place is its start, its number of windows (under 64) and its state in one number, which sorts by start.
+RUNS = "bucket long, content long, doc long, place long"
+
+#: The identifier of a window, its document, and its start times two, plus one if it is known to repeat.
+WINDOWS = "window long, doc long, place long"
+
+#: Windows from a place in a document on, as :func:`packed`, and what is known of them.
+SPANS = "doc long, span long, state int"
 
 
 def power(n: int) -> np.uint64:
@@ -59,7 +70,7 @@ def identifiers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ids = {1: BYTE_IDS[data]}
     for n in (1, 2, 4, 8, 16, 32):
         ids[2 * n] = joined(ids[n], ids[n], n, n)
-    grams = joined(ids[16], ids[8], 16, 8)
+    grams = joined(ids[32], ids[16], 32, 16)
     return grams, joined(joined(ids[64], ids[32], 64, 32), ids[4], 96, 4)
 
 
@@ -74,6 +85,11 @@ def lowest_in_reach(values: np.ndarray, reach: int) -> np.ndarray:
     return at
 
 
+def packed(start: np.ndarray, windows: np.ndarray | int) -> np.ndarray:
+    """A span as one number, which sorts by its start."""
+    return start << 32 | windows
+
+
 def parts(docs: np.ndarray, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Texts put together to about ``PART`` bytes: the bytes, and each text's document and start.
 
@@ -157,7 +173,7 @@ def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             state = np.where(settled & (state == MIXED_BUCKET), LOOK, state)
             # settled runs need no bucket any more, so they are spread by their place
             bucket = np.where(settled & (state >= REPEATS), doc * 1_000_003 + start, bucket)
-            yield record(RUNS, bucket, content, doc, start, windows, state)
+            yield record(RUNS, bucket, content, doc, start << 8 | windows << 2 | state)
 
 
 def record(schema: str, *columns: np.ndarray) -> pa.RecordBatch:
@@ -186,21 +202,23 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]
 
 def compare_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs that repeat and runs whose windows must be looked at; the others are dropped."""
-    for bucket, content, doc, start, windows, state in whole_groups(batches):
+    for bucket, content, doc, place in whole_groups(batches):
+        start, state = place >> 8, place & 3
         done = state >= REPEATS
         going = ~done
         found = state.copy()
         found[going] = settle_runs(bucket[going], content[going], doc[going], start[going], state[going])
         found[found == MIXED_BUCKET] = LOOK
         keep = found >= REPEATS
-        yield record("doc long, start int, windows int, state int", doc[keep], start[keep], windows[keep], found[keep])
+        yield record(SPANS, doc[keep], packed(start[keep], (place[keep] >> 2) & 63), found[keep])
 
 
 def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The identifier and place of each window in the given runs, and whether this task has an earlier equal one."""
     for batch in batches:
         found = []
-        for doc, text, runs in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), batch.column("runs").to_pylist()):
+        for doc, text, runs in zip(*(batch.column(name).to_pylist() for name in ("doc", "text", "spans"))):
+            text = decompressed(text)
             runs = np.sort(np.array(runs, np.int64))
             start, count = runs >> 32, runs & 0xFFFFFFFF
             for offset in range(0, len(text), PART):
@@ -218,42 +236,52 @@ def find_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             equal = same_as_before(window)
             first = heads(equal)
             repeats = equal & ((doc != doc[first]) | (start != start[first]))
-            yield record("window long, doc long, start int, repeats int", np.where(repeats, doc * 1_000_003 + start, window), doc, start, repeats)
+            yield record(WINDOWS, np.where(repeats, doc * 1_000_003 + start, window), doc, start << 1 | repeats)
 
 
 def compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The places of windows that start earlier elsewhere."""
-    for window, doc, start, known in whole_groups(batches):
-        found = known > 0
+    for window, doc, place in whole_groups(batches):
+        start, found = place >> 1, (place & 1) > 0
         going = np.flatnonzero(~found)
         equal = same_as_before(window[going])
         first = going[heads(equal)] if len(going) else going
         found[going] = equal & ((doc[going] != doc[first]) | (start[going] != start[first]))
-        yield record("doc long, start int, windows int", doc[found], start[found], np.ones(found.sum(), int))
+        yield record(SPANS, doc[found], packed(start[found], 1), np.full(found.sum(), REPEATS))
+
+
+@F.arrow_udf("binary")
+def compressed(texts: pa.Array) -> pa.Array:
+    """Texts take half the room on their way between tasks."""
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts.to_pylist()), pa.binary())
+
+
+def decompressed(text: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(text)
 
 
 def cut(text: Column, spans: Column) -> Column:
-    """``struct<kept binary, n_removed long, n_spans long>``: a text without the bytes in ``spans``.
+    """``struct<n_bytes, kept, n_removed, n_spans>``: a compressed text without the bytes in ``spans``.
 
-    A span is one number: its start, times 2^32, plus its number of windows.
+    Each span is a number as :func:`packed`.
     """
 
-    @F.arrow_udf("kept binary, n_removed long, n_spans long")
+    @F.arrow_udf("n_bytes long, kept binary, n_removed long, n_spans long")
     def remove(texts: pa.Array, lists: pa.Array) -> pa.Array:
         out = []
-        for text, packed in zip(texts.to_pylist(), lists.to_pylist()):
-            if not packed:
-                out.append((text, 0, 0))
+        for text, found in zip(map(decompressed, texts.to_pylist()), lists.to_pylist()):
+            if not found:
+                out.append((len(text), text, 0, 0))
                 continue
-            packed = np.sort(np.array(packed, np.int64))
-            start = packed >> 32
-            end = np.maximum.accumulate(start + (packed & 0xFFFFFFFF) + WINDOW - 1)
+            ordered = np.sort(np.array(found, np.int64))
+            start = ordered >> 32
+            end = np.maximum.accumulate(start + (ordered & 0xFFFFFFFF) + WINDOW - 1)
             opens = np.append(True, start[1:] > end[:-1])
             begin, stop = start[opens], end[np.append(opens[1:], True)]
             pieces = [text[a:b] for a, b in zip([0, *stop.tolist()], [*begin.tolist(), len(text)])]
-            out.append((b"".join(pieces), int((stop - begin).sum()), len(begin)))
-        columns = [pa.array([row[c] for row in out], kind) for c, kind in enumerate((pa.binary(), pa.int64(), pa.int64()))]
-        return pa.StructArray.from_arrays(columns, ["kept", "n_removed", "n_spans"])
+            out.append((len(text), b"".join(pieces), int((stop - begin).sum()), len(begin)))
+        columns = [pa.array([row[c] for row in out], kind) for c, kind in enumerate((pa.int64(), pa.binary(), pa.int64(), pa.int64()))]
+        return pa.StructArray.from_arrays(columns, ["n_bytes", "kept", "n_removed", "n_spans"])
 
     # so marked, Spark cuts each text once however many fields are read
     return remove.asNondeterministic()(text, spans)
@@ -270,21 +298,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     cut. Rows without an id are left whole and aren't compared. Repeated rows (same id) count as one
     document and get the same result. An empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    runs = texts.where("doc_id IS NOT NULL").mapInArrow(find_runs, RUNS)
-    met = runs.repartition("bucket").sortWithinPartitions("bucket", "content", "doc", "start")
-    repeated = kept(met.mapInArrow(compare_runs, "doc long, start int, windows int, state int"))
-
-    def by_document(places: DataFrame, name: str) -> DataFrame:
-        packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("windows")
-        return places.groupBy(F.col("doc").alias("doc_id")).agg(F.collect_list(packed).alias(name))
-
-    # both joins read the same shuffled texts
-    dealt = texts.repartition("doc_id")
-    edges = dealt.join(by_document(repeated.where(F.col("state") == LOOK), "runs"), "doc_id")
-    windows = edges.mapInArrow(find_windows, "window long, doc long, start int, repeats int")
-    sorted_windows = windows.repartition("window").sortWithinPartitions("window", "doc", "start")
-    singles = sorted_windows.mapInArrow(compare_windows, "doc long, start int, windows int")
-    spans = repeated.where(F.col("state") == REPEATS).select("doc", "start", "windows").union(singles)
-    result = dealt.join(by_document(spans, "spans"), "doc_id", "left")
-    return result.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut(F.col("text"), F.col("spans")).alias("cut")).select("doc_id", "n_bytes", "cut.*")
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    # the key is never null, so both joins below can read the same shuffled texts
+    key = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID))
+    texts = docs.select(key.alias("doc"), text.alias("text"))
+    runs = texts.where(F.col("doc") != NO_ID).mapInArrow(find_runs, RUNS)
+    met = runs.repartition("bucket").sortWithinPartitions("bucket", "content", "doc", "place")
+    repeated = stored(met.mapInArrow(compare_runs, SPANS), "repeats")
+
+    def by_document(spans: DataFrame, state: int) -> DataFrame:
+        return spans.where(F.col("state") == state).groupBy("doc").agg(F.collect_list("span").alias("spans"))
+
+    dealt = texts.select("doc", compressed("text").alias("text")).repartition("doc")
+    windows = dealt.join(by_document(repeated, LOOK), "doc").mapInArrow(find_windows, WINDOWS)
+    sorted_windows = windows.repartition("window").sortWithinPartitions("window", "doc", "place")
+    spans = repeated.union(sorted_windows.mapInArrow(compare_windows, SPANS))
+    result = dealt.join(by_document(spans, REPEATS), "doc", "left").withColumn("cut", cut(F.col("text"), F.col("spans")))
+    return result.select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "cut.*")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from listing_risk.session import checkpoint_root
+from listing_risk.session import checkpoint_root, new_work_dir
 
 
 def kept(df: DataFrame) -> DataFrame:
@@ -17,3 +17,13 @@ def kept(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """As :func:`kept`, but as a Parquet table, which takes far less room for millions of short rows.
+
+    The table stays in a new folder under the shared one until its owner clears that.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
