@@ -250,10 +250,14 @@ def compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield record(SPANS, doc[found], packed(start[found], 1), np.full(found.sum(), REPEATS))
 
 
-@F.arrow_udf("binary")
-def compressed(texts: pa.Array) -> pa.Array:
-    """Texts take half the room on their way between tasks."""
-    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts.to_pylist()), pa.binary())
+def compressed(text: Column) -> Column:
+    """Texts that take half the room on their way between tasks."""
+
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        return pa.array(map(zstandard.ZstdCompressor(level=1).compress, texts.to_pylist()), pa.binary())
+
+    return compress(text)
 
 
 def decompressed(text: bytes) -> bytes:
@@ -309,7 +313,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def by_document(spans: DataFrame, state: int) -> DataFrame:
         return spans.where(F.col("state") == state).groupBy("doc").agg(F.collect_list("span").alias("spans"))
 
-    dealt = texts.select("doc", compressed("text").alias("text")).repartition("doc")
+    dealt = texts.select("doc", compressed(F.col("text")).alias("text")).repartition("doc")
     windows = dealt.join(by_document(repeated, LOOK), "doc").mapInArrow(find_windows, WINDOWS)
     sorted_windows = windows.repartition("window").sortWithinPartitions("window", "doc", "place")
     spans = repeated.union(sorted_windows.mapInArrow(compare_windows, SPANS))
