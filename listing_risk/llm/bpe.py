@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabularies cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose ids a Python worker remembers (about 100 MB); it starts afresh when full.
-REMEMBERED_PIECES = 400_000
+#: Pieces whose ids a Python worker remembers (about 60 MB); it starts afresh when full.
+REMEMBERED_PIECES = 250_000
 
 NO_PAIR = 1 << 62
 
@@ -110,7 +110,8 @@ def encode(text: Column, rank_file: bytes, split_pattern: str = SPLIT_PATTERN) -
     def to_ids(texts: pa.Array) -> pa.Array:
         ids_of = vocabulary(rank_file)[0].__getitem__
         cut = regex.compile(split_pattern).findall
-        packed = [b"".join(map(ids_of, cut(text))) if text else b"" for text in texts.to_pylist()]
+        # one text at a time as a Python string, as a batch of them takes several times its size
+        packed = [b"".join(map(ids_of, cut(text.as_py() or ""))) for text in texts]
         ends = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(
             pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32))
