@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -19,10 +20,12 @@ CLEAN = "Clean"
 # Descriptions shorter than this many characters, counted untrimmed, never reach a model.
 MIN_DESCRIPTION_CHARS = 20
 
+REGEX_SYNTAX = re.compile(r"[\\^$.|?*+()\[\]{}]")
+
 
 class LexiconEntry(NamedTuple):
-    """A risk label, the lower-case regex term that signals it, and the literal texts one of
-    which every match contains (the term itself when it has no regex syntax)."""
+    """A risk label, the lower-case regex term that signals it, and optionally the literal texts
+    one of which every match contains."""
 
     label: str
     term: str
@@ -32,12 +35,15 @@ class LexiconEntry(NamedTuple):
     def pattern(self) -> str:
         """Java regex: the term must start a word, and end one too when ``whole_word``."""
         end = f"(?!{WORD_CHAR})" if self.whole_word else ""
-        return f"(?<!{WORD_CHAR}){self.term}{end}"
+        return f"(?<!{WORD_CHAR})(?:{self.term}){end}"
 
     def matches(self, lowered: Column) -> Column:
-        """True when the lower-cased text holds the term. A plain substring test runs first,
-        so the regex only scans the few texts that contain one of the needles."""
-        needles = self.needles or (self.term,)
+        """True when the lower-cased text holds the term. If literal texts are known, a plain
+        substring test runs first, so the regex only scans the few texts that contain one."""
+        literal = not REGEX_SYNTAX.search(self.term)
+        needles = self.needles or ((self.term,) if literal else ())
+        if not needles:
+            return lowered.rlike(self.pattern())
         present = F.lit(False)
         for needle in needles:
             present = present | lowered.contains(needle)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # After removing '$' and ',': optional blanks, optional sign, digits, an optional fraction,
 # optional blanks. Group 1 is the whole-number part.
-PRICE_PATTERN = r"^[ \t]*([+-]?[0-9]+)(?:\.[0-9]*)?[ \t]*$"
+PRICE_PATTERN = r"^[ \t]*([+-]?[0-9]+)(?:\.[0-9]*)?[ \t]*\z"
 
 
 def clean_price(price_str: Column) -> Column:

@@ -15,7 +15,7 @@ DEFAULT_REGION = "N3C"
 POSTAL_CODE_PATTERN = rf"(?<!{WORD_CHAR})([A-Z][0-9][A-Z]) ?[0-9][A-Z][0-9](?!{WORD_CHAR})"
 
 # What an FSA looks like; at most 26 * 10 * 26 = 6,760 distinct values exist.
-FSA_PATTERN = r"^[A-Z][0-9][A-Z]$"
+FSA_PATTERN = r"^[A-Z][0-9][A-Z]\z"
 
 MAX_FSA_VALUES = 26 * 10 * 26
 

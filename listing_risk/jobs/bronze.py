@@ -25,20 +25,15 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "result_pages")
 
 
-def parse_tasks(spark: SparkSession) -> int:
-    """Parsing tasks wanted at least: one per core, so a small page table still uses them all."""
-    return spark.sparkContext.defaultParallelism
-
-
 def extract_listing_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listing card of every stored page."""
-    return ops.extract_listing_cards(_pages(spark, tables_dir), min_partitions=parse_tasks(spark))
+    return ops.extract_listing_cards(_pages(spark, tables_dir))
 
 
 def limit_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first ten cards of each page, complete or not."""
     cards = ops.extract_listing_cards(
-        _pages(spark, tables_dir), card_limit=ops.DEFAULT_CARD_LIMIT, min_partitions=parse_tasks(spark)
+        _pages(spark, tables_dir), card_limit=ops.DEFAULT_CARD_LIMIT
     )
     return ops.limit_cards(cards).select("page_id", "card_pos", "price_text", "address_text")
 
@@ -46,20 +41,20 @@ def limit_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_incomplete_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards with both a price and an address element, from every page."""
     cards = ops.drop_incomplete_cards(
-        ops.extract_listing_cards(_pages(spark, tables_dir), min_partitions=parse_tasks(spark))
+        ops.extract_listing_cards(_pages(spark, tables_dir))
     )
     return cards.select("page_id", "card_pos", "price_text", "address_text")
 
 
 def normalize_card_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every card with stripped price and address and one-line text."""
-    cards = ops.extract_listing_cards(_pages(spark, tables_dir), min_partitions=parse_tasks(spark))
+    cards = ops.extract_listing_cards(_pages(spark, tables_dir))
     return ops.normalize_card_text(cards)
 
 
 def cards_per_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number of listing cards on each stored page."""
-    return ops.count_page_cards(_pages(spark, tables_dir), min_partitions=parse_tasks(spark))
+    return ops.count_page_cards(_pages(spark, tables_dir))
 
 
 def land_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +62,7 @@ def land_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Returns the records that were saved, with their page and card position.
     """
-    records = ops.pages_to_bronze(_pages(spark, tables_dir), RUN_TIME, min_partitions=parse_tasks(spark))
+    records = ops.pages_to_bronze(_pages(spark, tables_dir), RUN_TIME)
     folder = new_work_dir(spark, "land_listing_pages")
     staged = f"{folder}/records"
     # Parse once: the records are staged, then saved as the snapshot from the staged copy.
@@ -86,7 +81,7 @@ def land_climate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_name",
         snapshots.climate_station_id(F.col("file_name")).alias("station_id"),
         snapshots.climate_snapshot_minute(F.col("file_name")).alias("snapshot"),
-        F.coalesce(F.size(F.col("features.id")), F.lit(0)).cast("bigint").alias("features"),
+        F.coalesce(F.array_size(F.col("features.id")), F.lit(0)).cast("bigint").alias("features"),
     )
 
 
@@ -110,5 +105,5 @@ def write_climate_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
         "station_id",
         "snapshot",
         "file_name",
-        F.coalesce(F.size("features"), F.lit(0)).cast("bigint").alias("features"),
+        F.coalesce(F.array_size("features"), F.lit(0)).cast("bigint").alias("features"),
     )

@@ -164,8 +164,8 @@ def pooled_climate_stats(obs: DataFrame) -> DataFrame:
     )
 
 
-def join_climate(listings: DataFrame, stats: DataFrame, key: str = "fsa") -> DataFrame:
-    """Attach area statistics to listings by an inner join of ``key`` on ``fsa_link``.
+def join_climate(listings: DataFrame, stats: DataFrame) -> DataFrame:
+    """Attach the statistics of postal areas to listings, by the listing's ``fsa``.
 
     Listings without a matching area are lost; each gets at most one match because ``stats``
     has one row per area. Only FSA-shaped areas can match a postal key, and there are at most
@@ -173,7 +173,7 @@ def join_climate(listings: DataFrame, stats: DataFrame, key: str = "fsa") -> Dat
     listings are never shuffled, however skewed their areas are.
     """
     bounded = stats.where(is_fsa(F.col("fsa_link")))
-    joined = listings.join(F.broadcast(bounded), listings[key] == bounded["fsa_link"], "inner")
+    joined = listings.join(F.broadcast(bounded), listings["fsa"] == bounded["fsa_link"], "inner")
     return joined.drop("fsa_link")
 
 
@@ -203,7 +203,7 @@ def distinct_days(obs: DataFrame) -> DataFrame:
     """
     dated = obs.where(F.col("local_date").isNotNull())
     undated = obs.where(F.col("local_date").isNull())
-    saved = F.regexp_extract(F.col("file_name"), r"_([0-9]{8}_[0-9]{4})(?: \([0-9]+\))?\.json$", 1)
+    saved = F.regexp_extract(F.col("file_name"), r"_([0-9]{8}_[0-9]{4})(?: \([0-9]+\))?\.json\z", 1)
     values = [c for c in obs.columns if c not in ("station_id", "local_date")]
     latest = dated.groupBy("station_id", "local_date").agg(
         F.max_by(F.struct(*values), F.struct(saved.alias("saved"), F.col("file_name"))).alias("_v")

@@ -32,14 +32,14 @@ def snapshot_counts(
     array summed (0 for null or empty), as column ``name``."""
     if array_column is None:
         return rows_per_key(df, by, name)
-    size = F.coalesce(F.size(F.col(array_column)), F.lit(0)).cast("bigint")
+    size = F.coalesce(F.array_size(F.col(array_column)), F.lit(0)).cast("bigint")
     return df.groupBy(by).agg(F.sum(size).alias(name))
 
 
 def features_per_document(docs: DataFrame) -> DataFrame:
     """``file_name, features``: daily records per climate response, 0 when none."""
     return docs.select(
-        "file_name", F.coalesce(F.size(F.col("features.id")), F.lit(0)).cast("bigint").alias("features")
+        "file_name", F.coalesce(F.array_size(F.col("features.id")), F.lit(0)).cast("bigint").alias("features")
     )
 
 
@@ -134,14 +134,16 @@ def approx_price_quantiles(listings: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def approx_distinct_addresses(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per postal area: rows, and an estimate of distinct addresses (HyperLogLog++).
+def approx_distinct_addresses(listings: DataFrame, precision: int = 14) -> DataFrame:
+    """Per postal area: rows, and an estimate of distinct addresses.
+
+    The sketch has 2^``precision`` registers, which keeps small areas nearly exact.
 
     The estimate is capped at the row count, which it can never truly exceed.
     """
     keyed = listings.where(F.col("fsa").isNotNull())
     stats = keyed.groupBy("fsa").agg(
-        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("address", rsd).alias("_distinct")
+        F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg("address", precision)).alias("_distinct")
     )
     return stats.select("fsa", "rows", F.least(F.col("_distinct"), F.col("rows")).alias("addresses"))
 

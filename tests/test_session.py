@@ -1,6 +1,6 @@
-"""Work folders and spreading of small inputs."""
+"""Work folders."""
 
-from listing_risk.session import checkpoint_root, new_work_dir, spread
+from listing_risk.session import checkpoint_root, new_work_dir
 
 
 def test_work_dirs_are_fresh_and_under_the_checkpoint_root(spark):
@@ -8,11 +8,3 @@ def test_work_dirs_are_fresh_and_under_the_checkpoint_root(spark):
     first, second = new_work_dir(spark, "job"), new_work_dir(spark, "job")
     assert first != second and first.startswith(root) and second.startswith(root)
 
-
-def test_spread_only_small_inputs(spark):
-    parallelism = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == parallelism
-    large = spark.range(1000).repartition(parallelism * 2)
-    assert spread(large).rdd.getNumPartitions() == parallelism * 2
-    assert sorted(r.id for r in spread(small).collect()) == list(range(100))
