@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,8 +22,11 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabularies cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose ids a Python worker remembers (about 60 MB); it starts afresh when full.
-REMEMBERED_PIECES = 250_000
+#: Pieces whose ids a Python worker remembers (about 50 MB). When half as many are new, those not asked for since are forgotten.
+REMEMBERED_PIECES = 220_000
+
+#: Texts that are encoded or decoded together.
+ROWS_AT_ONCE = 500
 
 NO_PAIR = 1 << 62
 
@@ -88,11 +92,16 @@ class PieceIds(dict):
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.ranks = ranks
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= REMEMBERED_PIECES:
+        if len(self) >= REMEMBERED_PIECES // 2:
+            self.older = dict(self)
             self.clear()
-        packed = self[piece] = array("i", merge_bytes(piece.encode(), self.ranks)).tobytes()
+        packed = self.older.get(piece)
+        if packed is None:
+            packed = array("i", merge_bytes(piece.encode(), self.ranks)).tobytes()
+        self[piece] = packed
         return packed
 
 
@@ -107,15 +116,13 @@ def encode(text: Column, rank_file: bytes, split_pattern: str = SPLIT_PATTERN) -
     """Token ids of each whole text as ``array<int>``; a null text counts as empty (no ids)."""
 
     @F.arrow_udf("array<int>")
-    def to_ids(texts: pa.Array) -> pa.Array:
+    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ids_of = vocabulary(rank_file)[0].__getitem__
         cut = regex.compile(split_pattern).findall
-        # one text at a time as a Python string, as a batch of them takes several times its size
-        packed = [b"".join(map(ids_of, cut(text.as_py() or ""))) for text in texts]
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(
-            pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32))
-        )
+        for texts in in_slices(batches):
+            packed = [b"".join(map(ids_of, cut(text or ""))) for text in texts.to_pylist()]
+            ends = np.cumsum([0, *map(len, packed)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
     # so marked, Spark encodes once however many columns are derived from the ids
     return to_ids.asNondeterministic()(text)
@@ -125,32 +132,28 @@ def decode(ids: Column, rank_file: bytes) -> Column:
     """The bytes that token ids stand for; null ids give null, an unknown id is an error."""
 
     @F.arrow_udf("binary")
-    def to_bytes(lists: pa.Array) -> pa.Array:
-        token = vocabulary(rank_file)[1].__getitem__
-        return pa.array(
-            [None if ids is None else b"".join(map(token, ids)) for ids in id_lists(lists)], pa.binary()
-        )
+    def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in in_slices(batches):
+            yield pa.array([decode_ids(ids, rank_file) for ids in id_arrays(lists)], pa.binary())
 
     return to_bytes(ids)
 
 
-def pack_ids(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers in one binary value."""
+def decode_ids(ids: np.ndarray | None, rank_file: bytes) -> bytes | None:
+    """The bytes of one text's ids."""
+    return None if ids is None else b"".join(map(vocabulary(rank_file)[1].__getitem__, ids.tolist()))
 
-    @F.arrow_udf("binary")
-    def to_packed(lists: pa.Array) -> pa.Array:
-        return pa.array(
-            [None if ids is None else np.array(ids, "<u4").tobytes() for ids in id_lists(lists, plain=False)],
-            pa.binary(),
-        )
 
-    return to_packed(ids)
+def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Parts of each batch, so that a task never holds Python objects for a whole one."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
 
 
-def id_lists(lists: pa.Array, plain: bool = True):
-    """Each row's ids as a Python list or, if not ``plain``, as a NumPy slice; None for null."""
+def id_arrays(lists: pa.Array) -> Iterator[np.ndarray | None]:
+    """Each row's ids; None for null."""
     values = lists.values.to_numpy(zero_copy_only=False)
     offsets = lists.offsets.to_pylist()
     for row, there in enumerate(lists.is_valid().to_pylist()):
-        ids = values[offsets[row] : offsets[row + 1]]
-        yield None if not there else ids.tolist() if plain else ids
+        yield values[offsets[row] : offsets[row + 1]] if there else None

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +25,19 @@ def read_vocabulary(tokenizer_dir: str | None = None) -> bytes:
 def encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts and digests of every document's ids and of the bytes decoded from them."""
     ranks = read_vocabulary(tokenizer_dir)
+
+    @F.arrow_udf("ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in bpe.in_slices(batches):
+            of_ids, of_text = [], []
+            for ids in bpe.id_arrays(lists):
+                of_ids.append(sha256(ids.astype("<u4").tobytes()).hexdigest())
+                of_text.append(sha256(bpe.decode_ids(ids, ranks)).hexdigest())
+            yield pa.StructArray.from_arrays([pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())], ["ids_sha256", "decoded_sha256"])
+
     encoded = read_table(spark, tables_dir, "documents").select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.pack_ids(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    digested = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digests.asNondeterministic()("ids").alias("digests"))
+    return digested.select("doc_id", "n_tokens", "digests.*")
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

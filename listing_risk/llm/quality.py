@@ -100,7 +100,7 @@ def quality_score(text: Column, weights: np.ndarray) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         codes, w = shaped_codes(), np.frombuffer(shared, np.float32)
-        sums = [w[-1] + SCALE * w[ngram_buckets(text or "", codes)].mean(dtype=np.float64) for text in texts.to_pylist()]
+        sums = [w[-1] + SCALE * w[ngram_buckets(text or "", codes)].mean(dtype=np.float64) for text in (text.as_py() for text in texts)]
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(sums, float), -30, 30))), pa.float64())
 
     return score(text)

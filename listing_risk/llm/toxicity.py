@@ -127,7 +127,7 @@ def toxicity_score(text: Column, machine: FactorizationMachine) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        odds = [machine.score(term_hashes(text or "", word_codes())) for text in texts.to_pylist()]
+        odds = [machine.score(term_hashes(text or "", word_codes())) for text in (text.as_py() for text in texts)]
         return pa.array(1 / (1 + np.exp(-np.clip(np.array(odds, float), -30, 30))), pa.float64())
 
     return score(text)

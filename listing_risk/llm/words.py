@@ -7,8 +7,8 @@ from itertools import groupby
 
 import xxhash
 
-#: Words whose codes a Python worker remembers (about 80 MB); it starts afresh when full.
-REMEMBERED_WORDS = 400_000
+#: Words whose codes a Python worker remembers (about 30 MB); it starts afresh when full.
+REMEMBERED_WORDS = 150_000
 
 
 class WordCodes(dict):
