@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabularies cut a text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose ids a Python worker remembers (about 50 MB). When half as many are new, those not asked for since are forgotten.
-REMEMBERED_PIECES = 220_000
+#: Pieces whose ids a Python worker remembers (about 100 MB). When half as many are new, those not asked for since are forgotten.
+REMEMBERED_PIECES = 440_000
 
 #: Texts that are encoded or decoded together.
 ROWS_AT_ONCE = 500
 
-NO_PAIR = 1 << 62
+#: Stands for the rank of a pair that is no token; greater than any rank.
+NO_RANK = 1 << 40
 
 
 def read_ranks(path: str) -> bytes:
@@ -41,44 +42,39 @@ def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The token ids of one piece: merge the leftmost pair of lowest rank until none is left."""
     if piece in ranks:
         return [ranks[piece]]
+    find = ranks.get
     end = len(piece)
-    bits = (end - 1).bit_length()
-    leaves = 1 << bits
-    tree = [NO_PAIR] * (2 * leaves)
-    for start in range(end - 1):
-        rank = ranks.get(piece[start : start + 2])
-        if rank is not None:
-            tree[leaves + start] = rank << bits | start
-    for node in range(leaves - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def set_pair(start: int, stop: int) -> None:
-        """The pair that spans ``piece[start:stop]`` now stands at ``start``; none if stop is 0."""
-        rank = ranks.get(piece[start:stop]) if stop else None
-        node = leaves + start
-        tree[node] = NO_PAIR if rank is None else rank << bits | start
-        while node > 1:
-            node >>= 1
-            left, right = tree[2 * node], tree[2 * node + 1]
-            lowest = left if left < right else right
-            if tree[node] == lowest:
-                break
-            tree[node] = lowest
+    bits = end.bit_length()
+    mask, none = (1 << bits) - 1, NO_RANK << bits
+    # a node is the rank of a pair and its start, so the least one is the leftmost of lowest rank
+    tree = [none] * end + [find(piece[start : start + 2], NO_RANK) << bits | start for start in range(end - 1)] + [none]
+    for node in range(end - 1, 0, -1):
+        first, second = tree[2 * node], tree[2 * node + 1]
+        tree[node] = first if first < second else second
 
     following = list(range(1, end + 1))
     previous = list(range(-1, end - 1))
-    while tree[1] != NO_PAIR:
-        left = tree[1] & (leaves - 1)
+    while tree[1] < none:
+        left = tree[1] & mask
         right = following[left]
         stop = following[left] = following[right]
-        set_pair(right, 0)
+        before = previous[left]
+        tree[end + right] = tree[end + left] = none
         if stop < end:
             previous[stop] = left
-            set_pair(left, following[stop])
-        else:
-            set_pair(left, 0)
-        if previous[left] >= 0:
-            set_pair(previous[left], stop)
+            tree[end + left] = find(piece[left : following[stop]], NO_RANK) << bits | left
+        if before >= 0:
+            tree[end + before] = find(piece[before:stop], NO_RANK) << bits | before
+        for node in (right, left, before) if before >= 0 else (right, left):
+            node = (end + node) >> 1
+            while node:
+                lowest, second = tree[2 * node], tree[2 * node + 1]
+                if second < lowest:
+                    lowest = second
+                if tree[node] == lowest:
+                    break
+                tree[node] = lowest
+                node >>= 1
     ids, start = [], 0
     while start < end:
         ids.append(ranks[piece[start : following[start]]])
