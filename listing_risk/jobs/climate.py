@@ -321,3 +321,51 @@ FROM seasonal o JOIN weather_stations s ON o.station_id = s.station_id
 WHERE s.fsa_link IS NOT NULL AND o.season IS NOT NULL
 GROUP BY s.fsa_link, o.season
 """
+
+
+def listing_climate_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each gold listing's flags next to its area's wettest and coldest season."""
+    extremes = ops.season_extremes(seasonal_climate_stats(spark, tables_dir))
+    return ops.climate_exposure(read_table(spark, tables_dir, "gold_listings"), extremes)
+
+
+LISTING_CLIMATE_EXPOSURE_SQL = f"""
+WITH seasonal AS ({SEASONAL_CLIMATE_STATS_SQL}),
+placed AS (SELECT *, list_position(['winter', 'spring', 'summer', 'autumn'], season) AS place FROM seasonal),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY fsa_link ORDER BY total_precip DESC, place) AS wet,
+           row_number() OVER (PARTITION BY fsa_link ORDER BY avg_max_temp, place) AS cold
+    FROM placed
+)
+SELECT g.address, g.price, g.climate_red_flags, g.avg_max_temp,
+       w.season AS wettest_season, w.total_precip AS wettest_precip,
+       c.season AS coldest_season, c.avg_max_temp AS coldest_max_temp
+FROM gold_listings g
+LEFT JOIN ranked w ON g.fsa = w.fsa_link AND w.wet = 1
+LEFT JOIN ranked c ON g.fsa = c.fsa_link AND c.cold = 1
+"""
+
+
+def warming_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per postal area: the trend of daily highs in degrees per decade."""
+    fields = ("station_id", "year", "month", "day", "max_temp")
+    return ops.warming_trend(ops.flatten_features(_docs(spark, tables_dir), fields, keep=()), _stations(spark, tables_dir))
+
+
+WARMING_TREND_SQL = """
+WITH obs AS (
+    SELECT f.properties.STN_ID AS station_id, f.properties.LOCAL_YEAR / 10.0 AS x,
+           f.properties.LOCAL_MONTH AS month, f.properties.LOCAL_DAY AS day,
+           CAST(f.properties.MAX_TEMPERATURE AS DOUBLE) AS y
+    FROM (SELECT unnest(features) AS f FROM climate_snapshots)
+), centred AS (
+    SELECT station_id, x - avg(x) OVER same_day AS x, y - avg(y) OVER same_day AS y,
+           min(x) OVER same_day < max(x) OVER same_day AS recurs
+    FROM obs WHERE x IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL AND y IS NOT NULL
+    WINDOW same_day AS (PARTITION BY station_id, month, day)
+)
+SELECT s.fsa_link, count(*) AS observations,
+       sum(x * y) FILTER (recurs) / sum(x * x) FILTER (recurs) AS degrees_per_decade
+FROM centred o JOIN weather_stations s ON o.station_id = s.station_id
+WHERE s.fsa_link IS NOT NULL GROUP BY s.fsa_link
+"""

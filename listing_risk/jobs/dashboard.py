@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_risk.jobs.sqlparts import high_risk_sql, strip_sql
-from listing_risk.operators import reports
+from listing_risk.operators import market, reports
 from listing_risk.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 from listing_risk.sources.tables import read_table
 
@@ -106,9 +106,9 @@ WHERE {_STRIPPED} <> '' AND NOT starts_with({_STRIPPED}, 'Error:')
 """
 
 
-def search_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_flags(spark: SparkSession, tables_dir: str, pattern: str = FLAG_PATTERN) -> DataFrame:
     """Gold rows whose flags match a regular expression, ignoring case."""
-    return reports.search_flags(_gold(spark, tables_dir), FLAG_PATTERN)
+    return reports.search_flags(_gold(spark, tables_dir), pattern)
 
 
 SEARCH_FLAGS_SQL = f"""
@@ -116,9 +116,9 @@ SELECT {GOLD_SELECT} FROM gold_listings WHERE regexp_matches(climate_red_flags,
 """
 
 
-def search_flags_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+def search_flags_literal(spark: SparkSession, tables_dir: str, text: str = FLAG_TEXT) -> DataFrame:
     """Gold rows whose flags contain a text, ignoring case."""
-    return reports.search_flags(_gold(spark, tables_dir), FLAG_TEXT, regex=False)
+    return reports.search_flags(_gold(spark, tables_dir), text, regex=False)
 
 
 SEARCH_FLAGS_LITERAL_SQL = f"""
@@ -126,9 +126,9 @@ SELECT {GOLD_SELECT} FROM gold_listings WHERE contains(lower(climate_red_flags),
 """
 
 
-def dashboard_explorer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The explorer table for the example search."""
-    return reports.explorer_view(_gold(spark, tables_dir), EXPLORER_SEARCH)
+def dashboard_explorer(spark: SparkSession, tables_dir: str, search: str = EXPLORER_SEARCH) -> DataFrame:
+    """The explorer table for a search, by default the example one."""
+    return reports.explorer_view(_gold(spark, tables_dir), search)
 
 
 DASHBOARD_EXPLORER_SQL = f"""
@@ -223,3 +223,36 @@ SELECT price, address, fsa, avg_max_temp FROM gold_listings
 ORDER BY address ASC NULLS FIRST, price ASC NULLS FIRST, fsa ASC NULLS FIRST, avg_max_temp ASC NULLS FIRST
 LIMIT 5
 """
+
+
+def comparable_price_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each property's price beside those of the five nearest to it in size, to find underpriced ones."""
+    return market.comparable_prices(_gold(spark, tables_dir))
+
+
+COMPARABLE_PRICE_ESTIMATES_SQL = """
+WITH sized AS (
+    SELECT fsa, address, price,
+           TRY_CAST(replace(regexp_extract(description_text, '(?i)([0-9,]*[0-9][0-9,]*) sqft', 1), ',', '') AS BIGINT) AS floor_area
+    FROM gold_listings
+), properties AS (
+    SELECT fsa, address, min(price) FILTER (price > 0) AS price, max(floor_area) AS floor_area
+    FROM sized GROUP BY fsa, address
+    HAVING min(price) FILTER (price > 0) IS NOT NULL AND max(floor_area) > 0
+), pairs AS (
+    SELECT p.fsa, p.address, o.price, row_number() OVER (
+        PARTITION BY p.fsa, p.address ORDER BY abs(o.floor_area - p.floor_area), o.address) AS place
+    FROM properties p JOIN properties o ON p.fsa = o.fsa AND p.address <> o.address
+), estimates AS (
+    SELECT fsa, address, count(*) AS comparables, median(price) AS estimate
+    FROM pairs WHERE place <= 5 GROUP BY fsa, address
+)
+SELECT p.fsa, p.address, p.price, p.floor_area, CAST(coalesce(e.comparables, 0) AS INTEGER) AS comparables,
+       e.estimate AS estimated_price, p.price / e.estimate AS price_ratio
+FROM properties p LEFT JOIN estimates e ON p.fsa = e.fsa AND p.address = e.address
+"""
+
+
+def risk_price_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """By how many percent each risk label changes a price within a postal area."""
+    return market.risk_price_effects(_gold(spark, tables_dir))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from listing_risk.jobs.sqlparts import EDGE_WS, clean_sql, reply_flags_sql, tag_sql
 from listing_risk.operators import flags as ops
-from listing_risk.operators import quality
+from listing_risk.operators import learned_risk, quality
+from listing_risk.session import new_work_dir
 from listing_risk.sources.tables import read_table
 
 
@@ -90,3 +92,13 @@ FROM flagged
 def model_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per model: calls, failures, approximate median and 90th percentile duration."""
     return quality.model_latency_report(_calls(spark, tables_dir))
+
+
+def learned_risk_scores(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """A risk score for every listing description, learned from the logged model calls.
+
+    The learned model is stored at ``model_path``, by default in a new folder, to score later listings.
+    """
+    path = model_path or f"{new_work_dir(spark, 'learned_risk_scores')}/model"
+    learned_risk.fit_risk_model(read_table(spark, tables_dir, "model_calls")).write().overwrite().save(path)
+    return learned_risk.score_risk(read_table(spark, tables_dir, "listing_snapshots"), PipelineModel.load(path))

@@ -26,6 +26,7 @@ OBSERVATION_FIELDS = {
     "local_date": "properties.LOCAL_DATE",
     "year": "properties.LOCAL_YEAR",
     "month": "properties.LOCAL_MONTH",
+    "day": "properties.LOCAL_DAY",
     "max_temp": "properties.MAX_TEMPERATURE",
     "min_temp": "properties.MIN_TEMPERATURE",
     "precip": "properties.TOTAL_PRECIPITATION",
@@ -33,6 +34,8 @@ OBSERVATION_FIELDS = {
 
 MEASURES = ("max_temp", "min_temp", "precip")
 
+SEASONS = ("winter", "spring", "summer", "autumn")
+
 
 def flatten_features(
     docs: DataFrame,
@@ -197,18 +200,22 @@ def distinct_days(obs: DataFrame) -> DataFrame:
 
     Responses overlap, so the same station-day arrives in several files; the bag of
     observations counts each copy. Here each ``(station_id, local_date)`` keeps the record
-    from the response saved last (by the minute in its file name, then the name). Copies
-    collapse inside each task before the shuffle. Records without a date are all kept, as
-    nothing tells their copies apart.
+    from the response saved last, by the minute in its file name; of copies of that file, the
+    original counts. Copies collapse inside each task before the shuffle. Records without a date
+    are all kept, as nothing tells their copies apart.
     """
     dated = obs.where(F.col("local_date").isNotNull())
     undated = obs.where(F.col("local_date").isNull())
-    saved = F.regexp_extract(F.col("file_name"), r"_([0-9]{8}_[0-9]{4})(?: \([0-9]+\))?\.json\z", 1)
+    name = r"_([0-9]{8})_([0-9]{4})(?: \(([0-9]{1,6})\))?\.json\z"
+    day, minute, copy = (F.regexp_extract("file_name", name, group) for group in (1, 2, 3))
+    # One number, as Spark only aggregates by hashing when a group's state has a fixed size.
+    saved = F.concat(day, minute).try_cast("bigint") * 1_000_000 - F.coalesce(copy.try_cast("bigint"), F.lit(0))
+    saved = F.coalesce(saved, F.lit(0))
     values = [c for c in obs.columns if c not in ("station_id", "local_date")]
     latest = dated.groupBy("station_id", "local_date").agg(
-        F.max_by(F.struct(*values), F.struct(saved.alias("saved"), F.col("file_name"))).alias("_v")
+        *(F.max_by(value, saved).alias(value) for value in values)
     )
-    return latest.select("station_id", "local_date", "_v.*").select(*obs.columns).unionByName(undated)
+    return latest.select(*obs.columns).unionByName(undated)
 
 
 def season_of_month(month: Column) -> Column:
@@ -229,3 +236,53 @@ def seasonal_climate_stats(obs: DataFrame, stations: DataFrame) -> DataFrame:
     """
     seasonal = obs.withColumn("season", season_of_month(F.col("month"))).where(F.col("season").isNotNull())
     return climate_stats(seasonal.drop("month"), stations, by=("season",), precip_name="total_precip")
+
+
+def season_extremes(seasonal: DataFrame) -> DataFrame:
+    """The wettest and the coldest season of each postal area, from :func:`seasonal_climate_stats`.
+
+    Of equal seasons the first in the order of :data:`SEASONS` counts.
+    """
+    place = F.array_position(F.array(*map(F.lit, SEASONS)), F.col("season")).alias("place")
+    wettest = F.min(F.struct((-F.col("total_precip")).alias("by"), place, "season", "total_precip"))
+    coldest = F.min(F.struct(F.col("avg_max_temp").alias("by"), place, "season", "avg_max_temp"))
+    return seasonal.groupBy("fsa_link").agg(wettest.alias("wettest"), coldest.alias("coldest")).select(
+        "fsa_link",
+        F.col("wettest.season").alias("wettest_season"),
+        F.col("wettest.total_precip").alias("wettest_precip"),
+        F.col("coldest.season").alias("coldest_season"),
+        F.col("coldest.avg_max_temp").alias("coldest_max_temp"),
+    )
+
+
+def climate_exposure(gold: DataFrame, extremes: DataFrame) -> DataFrame:
+    """Each gold listing's flags next to the extreme seasons of its postal area; null without climate."""
+    joined = gold.join(extremes, gold["fsa"] == extremes["fsa_link"], "left")
+    seasons = [c for c in extremes.columns if c != "fsa_link"]
+    return joined.select("address", "price", "climate_red_flags", "avg_max_temp", *seasons)
+
+
+def warming_trend(obs: DataFrame, stations: DataFrame) -> DataFrame:
+    """How many degrees per decade the daily highs of each postal area rise.
+
+    ``obs`` holds ``station_id, year, month, day, max_temp``; records that lack any of these are left
+    out. The slope is that of a least-squares line common to the area, in which each calendar day is
+    compared only with itself in other years at the same station. It is null if no day recurs.
+    """
+    year = (F.col("year") - 2000).cast("bigint")
+    known = obs.dropna().select("station_id", "month", "day", year.alias("x"), F.col("max_temp").cast("double").alias("y"))
+    days = known.groupBy("station_id", "month", "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("x").alias("x"),
+        F.sum("y").alias("y"),
+        F.sum(F.col("x") * F.col("x")).alias("xx"),
+        F.sum(F.col("x") * F.col("y")).alias("xy"),
+    )
+    per_station = days.groupBy("station_id").agg(
+        F.sum("n").alias("n"),
+        F.sum((F.col("n") * F.col("xx") - F.col("x") * F.col("x")) / F.col("n")).alias("xx"),
+        F.sum(F.col("xy") - F.col("x") * F.col("y") / F.col("n")).alias("xy"),
+    )
+    return per_station.join(station_areas(stations), "station_id").groupBy("fsa_link").agg(
+        F.sum("n").alias("observations"), F.try_divide(10 * F.sum("xy"), F.sum("xx")).alias("degrees_per_decade")
+    )

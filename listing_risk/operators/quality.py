@@ -8,7 +8,7 @@ only one small partial row per task through each shuffle.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_risk.functions import price_steps
@@ -19,6 +19,9 @@ from listing_risk.functions.text import strip_ws
 from listing_risk.operators.flags import call_description
 from listing_risk.schemas import LISTING_COLUMNS
 
+#: How many values a price, a 32-bit integer, can have.
+PRICE_RANGE = 1 << 32
+
 
 def rows_per_key(df: DataFrame, key: str, name: str) -> DataFrame:
     """Rows per distinct ``key`` value, repeated rows included."""
@@ -52,8 +55,15 @@ def _copies(df: DataFrame, keys: list[str], source: str, sources_name: str) -> D
 
 
 def duplicate_listing_rows(listings: DataFrame) -> DataFrame:
-    """Listing records stored more than once: the record, its copies and the files holding it."""
-    return _copies(listings, list(LISTING_COLUMNS), "file_name", "files")
+    """Listing records stored more than once: the record, its copies and the files holding it.
+
+    Few records repeat, so their hashes are counted first, and only records whose hash repeats are
+    grouped by their full text.
+    """
+    marked = listings.withColumn("_hash", F.xxhash64(*LISTING_COLUMNS))
+    repeated = marked.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    suspects = marked.join(repeated, "_hash", "left_semi")
+    return _copies(suspects, list(LISTING_COLUMNS), "file_name", "files")
 
 
 def duplicate_climate_days(obs: DataFrame) -> DataFrame:
@@ -148,6 +158,16 @@ def approx_distinct_addresses(listings: DataFrame, precision: int = 14) -> DataF
     return stats.select("fsa", "rows", F.least(F.col("_distinct"), F.col("rows")).alias("addresses"))
 
 
+def _microseconds(local: Column) -> Column:
+    """Microseconds from 1970 to a time without zone, as a decimal; unlike a conversion to UTC, always in order."""
+    seconds = F.datediff(local, F.lit("1970-01-01")).cast("bigint") * 86_400 + F.hour(local) * 3_600 + F.minute(local) * 60
+    return ((seconds + F.date_part(F.lit("SECOND"), local)) * 1_000_000).cast("decimal(20,0)")
+
+
+def _price_in(time_and_price: Column) -> Column:
+    return (F.pmod(time_and_price, F.lit(PRICE_RANGE)) - PRICE_RANGE // 2).cast("int")
+
+
 def listing_price_history(listings: DataFrame) -> DataFrame:
     """Per property (address, exact text): how often it was listed, when it was first and
     last seen, its first, latest and lowest parsed price, and the change from first to latest.
@@ -158,14 +178,14 @@ def listing_price_history(listings: DataFrame) -> DataFrame:
     much-relisted property costs no more than any other.
     """
     seen = F.col("ingested_at").try_cast("timestamp_ntz")
-    timed = F.col("price").isNotNull() & seen.isNotNull()
-    priced = F.when(timed, F.struct(seen.alias("t"), F.col("price").alias("p")))
+    # Time and price as one number, as Spark only aggregates by hashing when a group's state has a fixed size.
+    priced = _microseconds(seen) * F.lit(PRICE_RANGE).cast("decimal(10,0)") + F.col("price") + F.lit(PRICE_RANGE // 2)
     history = listings.groupBy("address").agg(
         F.count(F.lit(1)).alias("listings"),
         F.min(seen).alias("first_seen"),
         F.max(seen).alias("last_seen"),
-        F.min(priced)["p"].alias("first_price"),
-        F.max(priced)["p"].alias("latest_price"),
+        _price_in(F.min(priced)).alias("first_price"),
+        _price_in(F.max(priced)).alias("latest_price"),
         F.min("price").alias("lowest_price"),
     )
     return history.withColumn("price_change", F.col("latest_price") - F.col("first_price"))

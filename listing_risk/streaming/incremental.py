@@ -15,7 +15,9 @@ from listing_risk.operators.cards import pages_to_bronze
 from listing_risk.operators.flags import clean_replies, tag_red_flags
 from listing_risk.operators.listings import project_listings, with_postal_fsa, with_price
 from listing_risk.operators.reports import first_in_order
-from listing_risk.schemas import SILVER_COLUMNS
+from listing_risk.plans.gold import silver_to_gold
+from listing_risk.schemas import SILVER, SILVER_COLUMNS
+from listing_risk.sources.snapshots import read_listing_snapshots
 from listing_risk.sources.tables import stream_source_path
 
 
@@ -44,6 +46,46 @@ def run_append(stream: DataFrame, sink: str, checkpoint: str, once: bool = True)
     return query
 
 
+def run_batches(
+    stream: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append", once: bool = True
+) -> StreamingQuery:
+    """Hand every micro-batch and its number to ``publish``.
+
+    A batch that was cut short is handed over again under the same number, so ``publish`` should
+    replace what it wrote for that number.
+    """
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(publish)
+    if once:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if once:
+        query.awaitTermination()
+    return query
+
+
+def batch_folder(path: str, batch_id: int) -> str:
+    """The folder for what one micro-batch adds to the dataset at ``path``."""
+    return f"{path}/batch={batch_id}"
+
+
+def land_listings(records: DataFrame, path: str) -> None:
+    """Write bronze records as JSON Lines, which the silver build reads with ``multiline=False``."""
+    records.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
+def carry_to_gold(pages: DataFrame, batch_id: int, folder: str, area_stats: DataFrame) -> None:
+    """Add one batch of pages to the bronze, silver and gold datasets in ``folder``.
+
+    Each layer is stored before the next one reads it, so pages are parsed once.
+    """
+    bronze, silver, gold = (batch_folder(f"{folder}/{layer}", batch_id) for layer in ("bronze", "silver", "gold"))
+    spark = pages.sparkSession
+    land_listings(page_stream_to_bronze(pages), bronze)
+    listings = read_listing_snapshots(spark, bronze, multiline=False)
+    enrich_listing_stream(listings, area_stats).write.mode("overwrite").parquet(silver)
+    silver_to_gold(spark.read.schema(SILVER).parquet(silver)).write.mode("overwrite").parquet(gold)
+
+
 def run_complete(
     stream: DataFrame,
     sink: str,
@@ -61,17 +103,7 @@ def run_complete(
         result = finish(batch) if finish else batch
         result.write.mode("overwrite").parquet(sink)
 
-    writer = (
-        stream.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
-    if once:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if once:
-        query.awaitTermination()
-    return query
+    return run_batches(stream, publish, checkpoint, "complete", once)
 
 
 def tag_listing_stream(listings: DataFrame) -> DataFrame:
