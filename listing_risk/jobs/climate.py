@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listing_risk.functions.region import DEFAULT_REGION
 from listing_risk.jobs.sqlparts import AREA_STATS_CTE, OBSERVATIONS_CTE, postal_sql
 from listing_risk.operators import climate as ops
-from listing_risk.operators import quality
+from listing_risk.operators import infill, quality
 from listing_risk.operators.listings import with_postal_fsa
 from listing_risk.sources.tables import read_table
 
@@ -369,3 +369,9 @@ SELECT s.fsa_link, count(*) AS observations,
 FROM centred o JOIN weather_stations s ON o.station_id = s.station_id
 WHERE s.fsa_link IS NOT NULL GROUP BY s.fsa_link
 """
+
+
+def infill_missing_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily record of every station, gaps filled from the nearest station that reported that day."""
+    fields = ("station_id", "local_date", "max_temp", "precip")
+    return infill.infill_observations(ops.flatten_features(_docs(spark, tables_dir), fields, keep=()), _stations(spark, tables_dir))

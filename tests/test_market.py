@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from listing_risk.jobs import models, streams
-from listing_risk.operators import climate, market, quality
+from listing_risk.operators import climate, infill, market, quality
 from listing_risk.plans.gold import silver_to_gold
+from listing_risk.plans.incremental import update_gold
 from listing_risk.schemas import SILVER
+from listing_risk.sources.layers import write_gold
 from tests.conftest import SMALL
 
 GOLD = "fsa string, address string, price int, description_text string, climate_red_flags string"
@@ -93,3 +95,36 @@ def test_model_options_reach_the_model(spark):
     silver = spark.createDataFrame([(1, "a", "N3C", "a description long enough", "", 1.0, 1.0)], SILVER)
     gold = silver_to_gold(silver, backend, model_options={"instruction": "Judge", "temperature": 0.5})
     assert gold.first().climate_red_flags == "Judge0.5"
+
+
+def test_gaps_are_filled_from_the_nearest_station(spark):
+    obs = [(1, "d1", None, 1.0), (2, "d1", 5.0, None), (2, "d1", 7.0, None), (2, "d1", 7.0, None), (3, "d1", 9.0, None), (4, "d1", 8.0, 2.0), (4, "d2", None, None), (5, "d1", None, None), (None, "d1", 1.0, 1.0)]
+    obs = spark.createDataFrame(obs, "station_id long, local_date string, max_temp double, precip double")
+    stations = spark.createDataFrame([(1, 43.0, -80.0), (2, 43.2, -80.0), (3, 43.0, -80.25), (5, None, None)], "station_id long, latitude double, longitude double")
+    found = {(r.station_id, r.local_date): tuple(r)[2:] for r in infill.infill_observations(obs, stations).collect()}
+    # 0.25 degrees of longitude are shorter here than 0.2 of latitude; stations 4 and 5 have no position
+    assert found == {
+        (1, "d1"): (9.0, 3, 1.0, 1),
+        (2, "d1"): (6.0, 2, 1.0, 1),
+        (3, "d1"): (9.0, 3, 1.0, 1),
+        (4, "d1"): (8.0, 4, 2.0, 4),
+        (4, "d2"): (None, None, None, None),
+        (5, "d1"): (None, None, None, None),
+    }
+
+
+def test_known_descriptions_keep_their_flags(spark, scratch):
+    texts = ["mold in the whole basement", "a flood zone near the river", None]
+    silver = spark.createDataFrame([(1, "a", "N3C", text, "", 1.0, 1.0) for text in texts + texts[:2]], SILVER)
+    write_gold(silver_to_gold(silver.where("description_text LIKE 'mold%'")).replace("Mold", "paid for"), f"{scratch}/gold")
+    for new in (True, False):
+        rows = update_gold(spark, silver, f"{scratch}/gold", f"{scratch}/staging").collect()
+        found = sorted((r.climate_red_flags, r.newly_labelled) for r in rows)
+        assert found == [("Flood Zone", new)] * 2 + [("N/A", True)] + [("paid for", False)] * 2
+
+    def failing(descriptions):
+        raise RuntimeError("no model")
+
+    with pytest.raises(RuntimeError):
+        update_gold(spark, silver, f"{scratch}/gold", f"{scratch}/staging", failing)
+    assert spark.read.parquet(f"{scratch}/gold").count() == 5
