@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_risk.llm.samples import HASH_RANGE
+
 UNKNOWN = "und"
 PROFILE_SIZE = 300
 SPACE = 32
@@ -51,16 +53,16 @@ def profile(ngrams: np.ndarray, counts: np.ndarray, size: int = PROFILE_SIZE) ->
 def fit_profiles(
     docs: DataFrame, lang_col: str = "lang", id_col: str = "doc_id", text_col: str = "text", docs_per_language: int = 1_000
 ) -> dict[str, np.ndarray]:
-    """A profile for every language in ``lang_col``, from at most ``docs_per_language`` documents each.
+    """A profile for every language in ``lang_col``, from about ``docs_per_language`` documents each.
 
     The documents are picked by a hash of their id. Rows without a language, id or text are left out.
     Profiles come back to the caller; there is one of fixed size for each language.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    picked = known.select("id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language)
-    # the picked ids are few by the bound above, so they go to the documents and not the reverse
-    sample = known.join(F.broadcast(picked.select("id", "lang").distinct()), ["id", "lang"])
+    # one row for each language, as there is a profile for each
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("docs"))
+    share = F.pmod(F.xxhash64("id"), F.lit(HASH_RANGE)) / HASH_RANGE
+    sample = known.join(F.broadcast(sizes), "lang").where(share * F.col("docs") < docs_per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
