@@ -1,10 +1,13 @@
 """Finding benchmark passages in documents, by q-gram lemma filtering.
 
-Benchmark items are cut into passages of about 100 characters. A passage of n characters that
-occurs in a text with at most k edits shares at least n - q + 1 - k * q of its q-grams with it,
-all of them near one diagonal (text position minus passage position). So shared q-grams are
-counted in overlapping diagonal bands, bands that reach the bound are retained, and a banded
-alignment checks each of them.
+Benchmark items are cut into adjoining passages of about 100 characters, which also find copies
+with several edits. Shorter passages overlap so closely that every excerpt of 80 characters holds a
+whole one, wherever it starts.
+
+A passage of n characters that occurs in a text with at most k edits shares at least
+n - q + 1 - k * q of its q-grams with it, all of them near one diagonal (text position minus
+passage position). So shared q-grams are counted in overlapping diagonal bands, bands that reach
+the bound are retained, and a banded alignment checks each of them.
 
 Benchmark items are taken in blocks of bounded size, each of which passes over all documents.
 """
@@ -23,11 +26,15 @@ from pyspark.sql import functions as F
 
 Q = 12
 PASSAGE = 100
+#: Every verbatim excerpt of so many characters is found. Unrelated texts can share stock phrases of over 50.
+EXCERPT = 80
+#: Characters of the overlapping passages; one starts early enough in every excerpt to end within it.
+SHORT_PASSAGE = 64
 #: Edits allowed for each character of a passage.
 EDIT_SHARE = 0.06
 #: Characters of a text that are looked at together; very long texts are taken in overlapping parts.
 CHARACTERS_AT_ONCE = 1 << 20
-#: Characters of benchmark text in a block, which bounds what each task is sent.
+#: Characters of all passages in a block, which bounds what each task is sent.
 BLOCK_CHARACTERS = 4_000_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -68,13 +75,16 @@ def gram_hashes(text: str) -> np.ndarray:
 
 
 def cut_passages(item: str, text: str | None, min_characters: int) -> list[Passage]:
-    """An item's passages, of nearly equal length; none if the item is shorter than ``min_characters``."""
+    """An item's adjoining and overlapping passages; none if the item is shorter than ``min_characters``."""
     text = normalised(text)
     if len(text) < min_characters:
         return []
     parts = max(1, round(len(text) / PASSAGE))
     cuts = [len(text) * part // parts for part in range(parts + 1)]
-    return [Passage(item, text[a:b], a, min(int(EDIT_SHARE * (b - a)), (b - a - Q) // Q)) for a, b in zip(cuts, cuts[1:])]
+    spans = dict.fromkeys(zip(cuts, cuts[1:]))
+    starts = range(0, len(text) - SHORT_PASSAGE + 1, EXCERPT - SHORT_PASSAGE + 1)
+    spans |= dict.fromkeys((start, start + SHORT_PASSAGE) for start in starts)
+    return [Passage(item, text[a:b], a, min(int(EDIT_SHARE * (b - a)), (b - a - Q) // Q)) for a, b in spans]
 
 
 def build_index(passages: list[Passage]) -> Index:
@@ -160,8 +170,9 @@ def benchmark_blocks(items: DataFrame, min_characters: int) -> Iterator[list[Pas
     """The passages of all (id, text) rows, in blocks of bounded size; one at least, if empty."""
     block, size = [], 0
     for item, text in items.toLocalIterator():
-        block += cut_passages(item, text, min_characters)
-        size += len(text)
+        passages = cut_passages(item, text, min_characters)
+        block += passages
+        size += sum(len(passage.text) for passage in passages)
         if size >= BLOCK_CHARACTERS:
             yield block
             block, size = [], 0
@@ -179,8 +190,11 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each document and benchmark item that share a passage.
 
-    Columns: ``doc_id, item_id, n_passages`` (found), ``passages`` (that the item has), ``edits`` (over
-    those found) and ``start`` (about where the first stands in the normalised text).
+    Columns: ``doc_id, item_id, n_passages`` (found), ``passages`` (that the item has), ``edits`` (summed over
+    those found, which overlap) and ``start`` (about where the first stands in the normalised text).
+
+    Every verbatim excerpt of at least 80 characters is found, wherever it starts in the item, and so is
+    every whole item. Shorter excerpts of longer items may or may not be.
 
     Documents without such a passage have no row, nor do null or empty texts. Items shorter than
     ``min_characters``, null ones included, say too little to be evidence and match nothing.

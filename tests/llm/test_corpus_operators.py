@@ -124,6 +124,15 @@ def test_benchmark_passages_are_found_despite_edits(spark, documents):
     assert decontaminate.find_contamination(docs, bench.limit(0)).count() == 0
 
 
+def test_excerpts_are_found_wherever_they_start():
+    item = words(12, 80)[:233]
+    index = decontaminate.build_index(decontaminate.cut_passages("7", item, 50))
+    around = words(13, 30), words(14, 30)
+    excerpts = [item[20:210], *(item[start : start + 80] for start in range(len(item) - 79))]
+    assert all(decontaminate.passages_in(decontaminate.normalised(f"{around[0]} {part} {around[1]}"), index) for part in excerpts)
+    assert not decontaminate.passages_in(f"{around[0]} {item[40:94]} {around[1]}", index)
+
+
 def test_secrets_and_their_owners(spark):
     # these credentials are made up
     copied, own = "Zx81" * 7, "Qp47" * 7
