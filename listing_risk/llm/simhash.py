@@ -104,14 +104,13 @@ def link_meeting(variants: np.ndarray, prints: np.ndarray, max_distance: int) ->
     if lefts:
         left, right = np.concatenate(lefts), np.concatenate(rights)
         while len(left):
-            low = np.minimum(group[left], group[right])
-            np.minimum.at(group, group[left], low)
-            np.minimum.at(group, group[right], low)
-            group = group[group]
+            one, other = group[left], group[right]
+            np.minimum.at(group, np.maximum(one, other), np.minimum(one, other))
+            # all rows point to the first of their group again, so only those are moved and no group is parted
+            while (group[group] != group).any():
+                group = group[group]
             open_links = group[left] != group[right]
             left, right = left[open_links], right[open_links]
-        while (group[group] != group).any():
-            group = group[group]
     apart = prints != prints[group]
     return prints[apart], prints[group][apart]
 

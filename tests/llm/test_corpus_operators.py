@@ -62,6 +62,30 @@ def test_every_near_pair_meets_on_a_variant():
         assert any({one & seen ^ flip for flip in flips} & {other & seen ^ flip for flip in flips} for seen, flips in simhash.variant_masks(3))
 
 
+def linked_groups(prints, links):
+    """The lowest fingerprint that links lead to, for each one."""
+    lowest = {p: p for p in prints}
+    for _ in prints:
+        for a, b in links:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    return lowest
+
+
+def test_links_span_each_group_in_any_row_order():
+    chance = random.Random(2)
+    orders = [[812, 9557, 9491, 8464, 0, 1408, 12, 1932]]
+    for _ in range(300):
+        chain = [0]
+        for _ in range(30):
+            chain.append(chain[-1] ^ sum(1 << bit for bit in chance.sample(range(21), 3)))
+        orders.append(chance.sample(sorted(set(chain)), len(set(chain))))
+    for prints in orders:
+        near = [(a, b) for a in prints for b in prints if (a ^ b).bit_count() <= 3]
+        a, b = simhash.link_meeting(np.zeros(len(prints), np.int64), np.array(prints), 3)
+        assert len(a) < len(prints)
+        assert linked_groups(prints, list(zip(a.tolist(), b.tolist()))) == linked_groups(prints, near)
+
+
 def test_near_links_equal_all_pairs(spark):
     chance = random.Random(5)
     prints = {0, -1, -2}
