@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from listing_risk.llm import bpe, decontaminate, exact_dedup, jobs, language, quality, repeats, secret_scan, simhash, toxicity, url_lists
 
 tiktoken = pytest.importorskip("tiktoken")
@@ -211,3 +212,16 @@ def test_text_digests_of_whole_tables(spark, documents):
     text = "déjà vu"
     row = exact_dedup.exact_duplicates(documents((1, text))).first()
     assert row.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_stages_drop_rows_and_not_ids(spark, documents, tmp_path):
+    item, near = words(20, 40), words(21, 400)
+    one, two, three = (words(seed, 60) for seed in (22, 23, 24))
+    spark.createDataFrame([(1, item)], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (3, f"{three} {item}"), (3, three), (None, item), (5, near), (None, near + " x"), (5, near + " y")]
+    docs = corpus_pipeline.with_row_keys(documents(*rows))
+    for number, stage in enumerate([corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.drop_contaminated]):
+        docs.write.parquet(f"{tmp_path}/{number}")
+        docs = stage(spark, spark.read.parquet(f"{tmp_path}/{number}"), str(tmp_path))
+    left = [(r.doc_id, r.text[: len(near)]) for r in docs.collect()]
+    assert sorted(left, key=str) == sorted([(1, one), (None, two), (3, three), (5, near)], key=str)
