@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -11,10 +11,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_risk.llm import bpe, decontaminate, exact_dedup, language, quality, repeats, samples, secret_scan, simhash, toxicity
+from listing_risk.llm import (
+    bpe,
+    decontaminate,
+    exact_dedup,
+    hard_negatives,
+    language,
+    quality,
+    ranked_search,
+    repeats,
+    samples,
+    secret_scan,
+    simhash,
+    stream_bpe,
+    toxicity,
+)
 from listing_risk.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
 def read_vocabulary(tokenizer_dir: str | None = None) -> bytes:
@@ -108,3 +123,55 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that start earlier."""
     found = repeats.remove_repeats(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mine_embedding_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, ten for each of its five positives.
+
+    One label in seven is made wrong first, so that some near neighbours count as negatives.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings")
+    mixed = vectors.withColumn("label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    found = hard_negatives.mine_hard_negatives(mixed, F.col("vec_id") % 100 == 0, positives=5, negatives=10, percent=(30, 90))
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+
+
+def search_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item."""
+    index = ranked_search.build_index(read_table(spark, tables_dir, "documents"))
+    return ranked_search.search(index, read_table(spark, tables_dir, "benchmark"), k=50)
+
+
+def stream_encode_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text decoded from them.
+
+    Tokens go from the encoder through the decoder into the digests block by block, so a task never
+    holds the ids of a whole long text.
+    """
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
+        tokenizer = file.read()
+
+    def digests(blocks: Iterable[np.ndarray], decode: Callable[[Iterable[np.ndarray]], Iterator[str]]) -> tuple[int, str, str]:
+        of_ids, of_text, n_tokens = sha256(), sha256(), 0
+
+        def counted() -> Iterator[np.ndarray]:
+            nonlocal n_tokens
+            for ids in blocks:
+                if len(ids):
+                    of_ids.update((b"," if n_tokens else b"") + ",".join(map(str, ids.tolist())).encode())
+                    n_tokens += len(ids)
+                    yield ids
+
+        for text in decode(counted()):
+            of_text.update(text.encode())
+        return n_tokens, of_ids.hexdigest(), of_text.hexdigest()
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = stream_bpe.encoder(tokenizer)
+        for texts in bpe.in_slices(batches):
+            rows = [digests(blocks, encoder.text_blocks) for blocks in encoder.stream([text or "" for text in texts.to_pylist()])]
+            yield pa.StructArray.from_arrays([*map(pa.array, zip(*rows))], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", encoded.asNondeterministic()("text").alias("encoded")).select("doc_id", "encoded.*")
