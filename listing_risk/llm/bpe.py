@@ -108,22 +108,43 @@ def vocabulary(rank_file: bytes) -> tuple[PieceIds, dict[int, bytes]]:
     return PieceIds(ranks), {rank: token for token, rank in ranks.items()}
 
 
+def encode_texts(texts: pa.Array, rank_file: bytes, split_pattern: str = SPLIT_PATTERN) -> pa.ListArray:
+    """The token ids of some texts."""
+    ids_of = vocabulary(rank_file)[0].__getitem__
+    cut = regex.compile(split_pattern).findall
+    packed = [b"".join(map(ids_of, cut(text or ""))) for text in texts.to_pylist()]
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
 def encode(text: Column, rank_file: bytes, split_pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of each whole text as ``array<int>``; a null text counts as empty (no ids)."""
 
     @F.arrow_udf("array<int>")
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ids_of = vocabulary(rank_file)[0].__getitem__
-        cut = regex.compile(split_pattern).findall
         for texts in in_slices(batches):
-            packed = [b"".join(map(ids_of, cut(text or ""))) for text in texts.to_pylist()]
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            yield encode_texts(texts, rank_file, split_pattern)
 
     # so marked, Spark encodes once however many columns are derived from the ids
     return to_ids.asNondeterministic()(text)
 
 
+def encode_checked(text: Column, rank_file: bytes) -> Column:
+    """As :func:`encode`, with whether the ids decode to the same bytes: ``struct<ids, decodes_back>``.
+
+    Both happen in one Python worker, so a task holds the vocabulary once.
+    """
+
+    @F.arrow_udf("ids array<int>, decodes_back boolean")
+    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches):
+            lists = encode_texts(texts, rank_file)
+            same = [decode_ids(ids, rank_file) == (text or "").encode() for ids, text in zip(id_arrays(lists), texts.to_pylist())]
+            yield pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["ids", "decodes_back"])
+
+    return to_ids.asNondeterministic()(text)
+
+
 def decode(ids: Column, rank_file: bytes) -> Column:
     """The bytes that token ids stand for; null ids give null, an unknown id is an error."""
 

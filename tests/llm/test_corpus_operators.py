@@ -225,3 +225,21 @@ def test_stages_drop_rows_and_not_ids(spark, documents, tmp_path):
         docs = stage(spark, spark.read.parquet(f"{tmp_path}/{number}"), str(tmp_path))
     left = [(r.doc_id, r.text[: len(near)]) for r in docs.collect()]
     assert sorted(left, key=str) == sorted([(1, one), (None, two), (3, three), (5, near)], key=str)
+
+
+def test_last_stage_encodes_and_checks_whole_texts(spark, documents):
+    texts = ["", None, "Hello  world's\n\n 12 élan", "a" * 5000, "x y " * 30_000]
+    rows = corpus_pipeline.tokenize(spark, documents(*enumerate(texts)).withColumn("lang", F.lit("en")), "").collect()
+    assert [(r.doc_id, r.ids, r.n_tokens, r.decodes_back) for r in rows] == [
+        (i, ids, len(ids), True) for i, ids in enumerate(ENCODING.encode_ordinary(text or "") for text in texts)
+    ]
+
+
+def test_first_stage_drops_what_looks_bad(spark, documents, tmp_path):
+    rows = [(n, words(n, 40) + (" grob !! !!" if n % 2 else "")) for n in range(400)]
+    docs = documents(*rows, (900, None))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(300)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).collect()}
+    assert sum((n in kept) == (n % 2 == 0) for n in range(400)) >= 388
