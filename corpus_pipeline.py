@@ -51,10 +51,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text, and check that its ids decode to the same bytes."""
-    ranks = jobs.read_vocabulary()
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode(F.col("text"), ranks).alias("ids"))
-    same = bpe.decode(F.col("ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), same.alias("decodes_back"))
+    encoded = docs.select("doc_id", "lang", "source", bpe.encode_checked(F.col("text"), jobs.read_vocabulary()).alias("encoded"))
+    return encoded.select("doc_id", "lang", "source", "encoded.ids", F.size("encoded.ids").alias("n_tokens"), "encoded.decodes_back")
 
 
 STAGES = [
