@@ -293,7 +293,8 @@ def search(index: DataFrame, items: DataFrame, k: int, id_col: str = "item_id",
     for part in range(parts):
         some = texts.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()
         item_terms = {item_id: {word.decode() for some in words(bytes(text)) for word in some} for item_id, text in some}
-        terms = spark.createDataFrame([(term,) for term in set().union(*item_terms.values())], "term string")
+        # made from an Arrow table, its size is known to Spark, which broadcasts it only if it is small
+        terms = spark.createDataFrame(pa.table({"term": pa.array(sorted(set().union(*item_terms.values())), pa.string())}))
         lists = index.join(terms, "term", "left_semi")
         weights = {term: term_weight(all_docs, holding) for term, holding in lists.groupBy("term").agg(F.sum("n_docs")).collect()}
         found = found.union(lists.unionByName(index.where("term IS NULL")).groupBy("shard").applyInArrow(shard_searcher(item_terms, weights, all_docs, all_words, k), result))
