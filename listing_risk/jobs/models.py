@@ -50,6 +50,30 @@ FROM model_calls
 """
 
 
+def flags_from_model_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final flag value of each description in the model log, from its latest successful call."""
+    return ops.settle_calls(_calls(spark, tables_dir))
+
+
+FLAGS_FROM_MODEL_LOG_SQL = f"""
+WITH asked AS (
+    SELECT *, list_filter(messages, lambda m: m.role = 'user')[-1].content AS last_user FROM model_calls
+), described AS (
+    SELECT *, CASE WHEN starts_with(last_user, 'Listing description: ') THEN substr(last_user, 22) ELSE last_user END AS description_text
+    FROM asked WHERE last_user IS NOT NULL
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY description_text ORDER BY error IS NOT NULL, created_at DESC, call_id DESC) AS place,
+           count(*) OVER (PARTITION BY description_text) AS attempts,
+           count(error) OVER (PARTITION BY description_text) AS failed
+    FROM described
+)
+SELECT description_text,
+       CASE WHEN length(description_text) < 20 THEN 'N/A' ELSE {reply_flags_sql('message.content', 'error')} END AS climate_red_flags,
+       call_id, attempts, failed
+FROM ranked WHERE place = 1
+"""
+
+
 def model_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed calls per model and error message."""
     return quality.model_error_summary(_calls(spark, tables_dir))

@@ -95,6 +95,35 @@ def call_description(messages: Column, prefix: str = "Listing description: ") ->
     return F.when(last.startswith(prefix), F.substring(last, len(prefix) + 1, 1 << 30)).otherwise(last)
 
 
+def settle_calls(
+    calls: DataFrame,
+    min_chars: int = MIN_DESCRIPTION_CHARS,
+    stops: Sequence[str] = STOP_SEQUENCES,
+    prefixes: Sequence[str] = REPLY_PREFIXES,
+) -> DataFrame:
+    """One flag value per description that a model was ever asked about, so none has to be asked again.
+
+    The latest successful call decides, or the latest of all if none succeeded; of calls made at
+    the same time, the one with the greatest id. Calls without a description are left out.
+    ``attempts`` counts a description's calls and ``failed`` those with an error.
+    """
+    asked = calls.select(
+        call_description(F.col("messages")).alias("description_text"),
+        F.struct(F.isnull("error").alias("succeeded"), "created_at", "call_id").alias("_order"),
+        F.col("message.content").alias("_reply"),
+        "error",
+    ).where(F.col("description_text").isNotNull())
+    settled = asked.groupBy("description_text").agg(
+        F.max_by(F.struct("_order.call_id", "_reply", "error"), "_order").alias("_last"),
+        F.count("*").alias("attempts"),
+        F.count("error").alias("failed"),
+    )
+    flags = F.coalesce(
+        gate_flag(F.col("description_text"), min_chars), reply_to_flags(F.col("_last._reply"), F.col("_last.error"), stops, prefixes)
+    )
+    return settled.select("description_text", flags.alias(FLAG_COLUMN), "_last.call_id", "attempts", "failed")
+
+
 # -- model-backed flags ---------------------------------------------------------------------
 
 Backend = Callable[[list, dict], str]

@@ -17,20 +17,26 @@ WORD_BUCKETS = 1 << 16
 
 
 def answered_descriptions(calls: DataFrame) -> DataFrame:
-    """``description_text, risky`` of every successful model call whose reply isn't empty."""
+    """``description_text, risky`` of every successful model call with a description and a reply that isn't empty."""
     replies = calls.where(F.col("error").isNull()).select(
-        F.coalesce(call_description(F.col("messages")), F.lit("")).alias("description_text"),
+        call_description(F.col("messages")).alias("description_text"),
         reply_to_flags(F.col("message.content"), F.col("error")).alias("reply"),
     )
-    return replies.where(F.col("reply") != "").select("description_text", is_high_risk(F.col("reply")).cast("double").alias("risky"))
+    return replies.where("description_text IS NOT NULL AND reply <> ''").select("description_text", is_high_risk(F.col("reply")).cast("double").alias("risky"))
 
 
 def fit_risk_model(calls: DataFrame) -> PipelineModel:
-    """A logistic regression on the words of the descriptions that a model has judged."""
+    """A logistic regression on the words of the descriptions that a model has judged.
+
+    Two texts without words, one risky and one not, are added. So the model can be fitted without
+    any calls; all texts then get the score 0.5.
+    """
     words = RegexTokenizer(inputCol="description_text", outputCol="_words", pattern=r"[^\p{L}\p{N}]+")
     counts = HashingTF(inputCol="_words", outputCol="_features", numFeatures=WORD_BUCKETS, binary=True)
     judge = LogisticRegression(featuresCol="_features", labelCol="risky", probabilityCol="_probability", regParam=0.01)
-    return Pipeline(stages=[words, counts, judge]).fit(answered_descriptions(calls))
+    judged = answered_descriptions(calls)
+    wordless = calls.sparkSession.createDataFrame([("", 0.0), ("", 1.0)], judged.schema)
+    return Pipeline(stages=[words, counts, judge]).fit(judged.union(wordless))
 
 
 def score_risk(listings: DataFrame, model: PipelineModel, min_chars: int = MIN_DESCRIPTION_CHARS) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_risk.operators.flags import tag_red_flags
-from listing_risk.schemas import GOLD_COLUMNS, SILVER_COLUMNS
-from listing_risk.sources.layers import read_gold, refresh_gold, write_gold
+from listing_risk.schemas import GOLD, SILVER_COLUMNS
+from listing_risk.sources.layers import read_gold, write_gold
 
 
 def keep_known_flags(silver: DataFrame, gold: DataFrame, label: Callable[[DataFrame], DataFrame] = tag_red_flags) -> DataFrame:
@@ -34,12 +34,14 @@ def update_gold(
 ) -> DataFrame:
     """Replace the gold at ``gold_path`` by one for ``silver``, keeping the flags it already holds.
 
-    The new rows are complete at ``staging_path`` before the old ones are touched, so a failed build or
-    model leaves gold as it was. Returns the new rows with ``newly_labelled``.
+    Without stored gold, every description is labelled. The updated rows are complete at ``staging_path``
+    before gold is replaced, and a run that fails leaves gold as it was. Returns the new rows with
+    ``newly_labelled``.
     """
     stored = read_gold(spark, gold_path)
+    if stored is None:
+        stored = spark.createDataFrame([], GOLD)
     keep_known_flags(silver, stored, label).write.mode("overwrite").parquet(staging_path)
     updated = spark.read.parquet(staging_path)
-    write_gold(updated.select(*GOLD_COLUMNS), gold_path)
-    refresh_gold(spark, gold_path)
+    write_gold(updated, gold_path)
     return updated

@@ -52,22 +52,37 @@ def bronze_to_silver(
     return silver.select(*SILVER_COLUMNS)
 
 
-def build_silver(
+def silver_from_files(
     spark: SparkSession,
     listings_path: str,
     climate_path: str,
-    silver_path: str,
     stations: DataFrame | None = None,
     multiline: bool = True,
     fill: float | None = 0,
 ) -> DataFrame:
-    """Read bronze snapshot folders, build silver, replace the silver dataset, return it.
+    """Silver rows from bronze snapshot folders.
 
     ``multiline=True`` reads the scraper's layout (one JSON array or document per file);
-    ``False`` reads JSON Lines as written by the snapshot writers here. The result is read
-    back from the written files, so later steps never recompute the build.
+    ``False`` reads JSON Lines as written by the snapshot writers here.
     """
     listings = read_listing_snapshots(spark, listings_path, multiline=multiline)
     climate = read_climate_snapshots(spark, climate_path, multiline=multiline)
-    write_silver(bronze_to_silver(listings, climate, stations, fill=fill), silver_path)
+    return bronze_to_silver(listings, climate, stations, fill=fill)
+
+
+def build_silver(
+    spark: SparkSession,
+    listings_path: str,
+    climate_path: str,
+    silver_path: str,
+    stations: DataFrame | None = None,
+    multiline: bool = True,
+    fill: float | None = 0,
+) -> DataFrame:
+    """Build silver from bronze snapshot folders, replace the silver dataset, return it.
+
+    The result is read back from the written files, so later steps never recompute the build.
+    The old silver stays when the build fails, for example on a damaged snapshot.
+    """
+    write_silver(silver_from_files(spark, listings_path, climate_path, stations, multiline, fill), silver_path)
     return read_silver(spark, silver_path)

@@ -10,7 +10,7 @@ from listing_risk.operators import climate, infill, market, quality
 from listing_risk.plans.gold import silver_to_gold
 from listing_risk.plans.incremental import update_gold
 from listing_risk.schemas import SILVER
-from listing_risk.sources.layers import write_gold
+from listing_risk.sources.layers import read_gold, write_gold
 from tests.conftest import SMALL
 
 GOLD = "fsa string, address string, price int, description_text string, climate_red_flags string"
@@ -127,4 +127,4 @@ def test_known_descriptions_keep_their_flags(spark, scratch):
 
     with pytest.raises(RuntimeError):
         update_gold(spark, silver, f"{scratch}/gold", f"{scratch}/staging", failing)
-    assert spark.read.parquet(f"{scratch}/gold").count() == 5
+    assert read_gold(spark, f"{scratch}/gold").count() == 5
