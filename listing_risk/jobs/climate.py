@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_risk.functions.region import DEFAULT_REGION
-from listing_risk.jobs.sqlparts import AREA_STATS_CTE, OBSERVATIONS_CTE, postal_sql
+from listing_risk.jobs.sqlparts import AREA_STATS_CTE, OBSERVATIONS_CTE, postal_sql, price_sql
 from listing_risk.operators import climate as ops
-from listing_risk.operators import infill, quality
+from listing_risk.operators import climate_estimates, infill, quality
 from listing_risk.operators.listings import with_postal_fsa
 from listing_risk.sources.tables import read_table
 
@@ -371,6 +373,61 @@ WHERE s.fsa_link IS NOT NULL GROUP BY s.fsa_link
 """
 
 
+def _delivered_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    fields = ("station_id", "local_date", "max_temp", "precip")
+    return infill.delivered_days(ops.flatten_features(_docs(spark, tables_dir), fields, keep=()))
+
+
+def listing_climate_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Climate figures for every listing with a postal area, estimated where the area has few or no records.
+
+    The estimates' error, measured on areas whose own stations are hidden, goes to the log.
+    """
+    for report in climate_estimate_errors(spark, tables_dir).collect():
+        logging.getLogger(__name__).info("%s: mean error %s over %d hidden areas", report.measure, report.mean_error, report.areas)
+    listings = read_table(spark, tables_dir, "listing_snapshots")
+    return climate_estimates.estimate_listing_climate(listings, _delivered_days(spark, tables_dir), _stations(spark, tables_dir))
+
+
+DELIVERED_DAYS_CTE = """delivered AS (
+    SELECT station_id, local_date, list_avg(list_distinct(list(t))) AS max_temp, list_avg(list_distinct(list(p))) AS precip
+    FROM (
+        SELECT f.properties.STN_ID AS station_id, f.properties.LOCAL_DATE AS local_date,
+               f.properties.MAX_TEMPERATURE AS t, f.properties.TOTAL_PRECIPITATION AS p
+        FROM (SELECT unnest(features) AS f FROM climate_snapshots)
+    ) WHERE station_id IS NOT NULL AND local_date IS NOT NULL
+    GROUP BY ALL
+), area_days AS (SELECT fsa_link AS fsa, max_temp, precip FROM delivered JOIN weather_stations USING (station_id) WHERE fsa_link IS NOT NULL)"""
+
+LISTING_CLIMATE_ESTIMATES_SQL = f"""
+WITH {DELIVERED_DAYS_CTE},
+l AS (SELECT *, {postal_sql('address')} AS area FROM listing_snapshots),
+areas AS (SELECT DISTINCT area FROM l WHERE area IS NOT NULL),
+e0 AS (SELECT avg(max_temp) AS t, avg(precip) AS p FROM area_days),
+e1 AS (
+    SELECT area, (coalesce(sum(max_temp), 0) + 1000 * any_value(t)) / (count(max_temp) + 1000) AS t,
+           (coalesce(sum(precip), 0) + 1000 * any_value(p)) / (count(precip) + 1000) AS p
+    FROM areas CROSS JOIN e0 LEFT JOIN area_days ON left(fsa, 1) = left(area, 1) GROUP BY area
+), e2 AS (
+    SELECT area, (coalesce(sum(max_temp), 0) + 1000 * any_value(t)) / (count(max_temp) + 1000) AS t,
+           (coalesce(sum(precip), 0) + 1000 * any_value(p)) / (count(precip) + 1000) AS p
+    FROM e1 LEFT JOIN area_days ON left(fsa, 2) = left(area, 2) GROUP BY area
+), e3 AS (
+    SELECT area, (coalesce(sum(max_temp), 0) + 1000 * any_value(t)) / (count(max_temp) + 1000) AS t,
+           (coalesce(sum(precip), 0) + 1000 * any_value(p)) / (count(precip) + 1000) AS p, count(fsa) AS n
+    FROM e2 LEFT JOIN area_days ON fsa = area GROUP BY area
+)
+SELECT {price_sql('price_str')} AS price, address, area AS fsa, description_text, ingested_at,
+       t AS avg_max_temp, 365.25 * p AS avg_annual_precip, n AS area_days
+FROM l JOIN e3 USING (area)
+"""
+
+
+def climate_estimate_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the climate estimates lie from the truth on areas whose own stations are hidden."""
+    return climate_estimates.estimate_errors(_delivered_days(spark, tables_dir), _stations(spark, tables_dir))
+
+
 def infill_missing_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily record of every station, gaps filled from the nearest station that reported that day."""
     fields = ("station_id", "local_date", "max_temp", "precip")
