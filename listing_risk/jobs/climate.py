@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from listing_risk.functions.region import DEFAULT_REGION
 from listing_risk.jobs.sqlparts import AREA_STATS_CTE, OBSERVATIONS_CTE, postal_sql, price_sql
 from listing_risk.operators import climate as ops
-from listing_risk.operators import climate_estimates, infill, quality
+from listing_risk.operators import climate_estimates, extremes, infill, quality
 from listing_risk.operators.listings import with_postal_fsa
 from listing_risk.sources.tables import read_table
 
@@ -432,3 +432,8 @@ def infill_missing_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily record of every station, gaps filled from the nearest station that reported that day."""
     fields = ("station_id", "local_date", "max_temp", "precip")
     return infill.infill_observations(ops.flatten_features(_docs(spark, tables_dir), fields, keep=()), _stations(spark, tables_dir))
+
+
+def extreme_rain_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The heaviest day's precipitation to expect once in 10 and once in 50 years, per postal area."""
+    return extremes.extreme_precipitation(_delivered_days(spark, tables_dir), _stations(spark, tables_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listing_risk.functions.text import NOT_WHITESPACE
 from listing_risk.jobs.sqlparts import postal_sql, price_sql, tag_sql
-from listing_risk.operators import quality
+from listing_risk.operators import price_index, quality
 from listing_risk.operators.flags import build_prompts as add_prompts
 from listing_risk.operators.flags import gate_descriptions as add_gate
 from listing_risk.operators.flags import tag_red_flags as add_flags
@@ -254,3 +254,8 @@ FROM sighted WHERE price < previous_price
 def area_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per postal area and month: priced listings, mean and approximate median price."""
     return quality.area_price_trend(with_price(with_postal_fsa(_listings(spark, tables_dir))))
+
+
+def repeat_sales_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing prices month by month, followed through properties seen repeatedly."""
+    return price_index.repeat_sales_index(read_table(spark, tables_dir, "listing_snapshots"))
