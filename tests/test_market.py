@@ -7,10 +7,12 @@ import pytest
 
 from listing_risk.jobs import models, streams
 from listing_risk.operators import climate, infill, market, quality
+from listing_risk.operators.learned_risk import fit_risk_model, score_risk
 from listing_risk.plans.gold import silver_to_gold
 from listing_risk.plans.incremental import update_gold
 from listing_risk.schemas import SILVER
 from listing_risk.sources.layers import read_gold, write_gold
+from listing_risk.sources.tables import read_table
 from tests.conftest import SMALL
 
 GOLD = "fsa string, address string, price int, description_text string, climate_red_flags string"
@@ -128,3 +130,10 @@ def test_known_descriptions_keep_their_flags(spark, scratch):
     with pytest.raises(RuntimeError):
         update_gold(spark, silver, f"{scratch}/gold", f"{scratch}/staging", failing)
     assert read_gold(spark, f"{scratch}/gold").count() == 5
+
+
+def test_risk_scores_without_any_model_calls(spark):
+    calls = read_table(spark, SMALL, "model_calls").limit(0)
+    texts = spark.createDataFrame([("A house with mold in the cellar",), ("A house with a dry cellar",)], "description_text string")
+    scores = score_risk(texts, fit_risk_model(calls)).collect()
+    assert len(scores) == 2 and all(abs(r.risk_score - 0.5) < 1e-6 for r in scores)
