@@ -95,9 +95,10 @@ def find_secrets(
     place = F.array_position(F.lit(list(PATTERNS)), F.col("kind"))
     span = F.struct("start", place.alias("place"), "end", "kind", "owners", "repositories", live.alias("live"))
     listed = F.col("kind").isNotNull() & (F.col("kind").isin(BASE_KINDS) | live)
+    # rows without a value, which most documents have, stay out of the join: they would all meet in one task
+    counted = spans.join(counts, "value").unionByName(spans.where("value IS NULL"), allowMissingColumns=True)
     return (
-        spans.join(counts, "value", "left")
-        .groupBy("row")
+        counted.groupBy("row")
         .agg(F.first("doc_id").alias("doc_id"), F.array_sort(F.collect_list(F.when(listed, span))).alias("spans"))
         .drop("row")
     )
