@@ -4,9 +4,11 @@ Beside a weight for each term, the machine learns a short vector for it; the pro
 terms' vectors is the weight of their meeting in one text. So it can learn that an insult
 together with the mention of a group is worse than either, which a sum of weights can't say.
 
-Terms are the lower-cased words of a text, known by their 64-bit hashes, and each counts once.
-The model holds the terms that enough sample documents have. Others add nothing to a score, so
-long texts of unknown words don't drift towards either label.
+Terms are the lower-cased words of a text and their first letters, known by their 64-bit hashes, and
+each counts once. The first letters stand for a word in all its forms, which are rare one by one in
+languages that inflect or compound their words. The model holds the terms that go with a label, either
+by themselves or in the company of others that do. Others add nothing to a score, so long texts of
+unknown words don't drift towards either label.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ from listing_risk.llm.words import WordCodes, word_codes
 #: Standard deviations from chance beyond which a term's company with a label counts.
 MIN_SURPRISE = 3.0
 
+#: Numbers of letters by which words are also known.
+STEMS = (5, 6, 7)
+
 TERM = regex.compile(r"[\p{L}\p{N}]+")
 
 
@@ -48,22 +53,43 @@ class FactorizationMachine(NamedTuple):
 def term_hashes(text: str, codes: WordCodes) -> np.ndarray:
     """Sorted hashes of the different terms of a text."""
     terms = set(TERM.findall(text.lower()))
+    terms.update([word[:letters] for word in terms for letters in STEMS])
     return np.sort(np.fromiter(map(codes.__getitem__, terms), np.uint64, len(terms)))
 
 
+def telling_terms(texts: list[np.ndarray], labels: np.ndarray, min_documents: int) -> np.ndarray:
+    """Sorted terms that go with a label more or less often than chance has it.
+
+    They are looked for among all texts, and again among the texts that hold a sign of label 1. So a
+    term that says nothing by itself is found if it makes such a sign weigh more, or less.
+    """
+    every, term_of = np.unique(np.concatenate([*texts, np.empty(0, np.uint64)]), return_inverse=True)
+    text_of = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
+
+    def surprise(chosen: np.ndarray) -> np.ndarray:
+        """How far each term's share of label 1 among the chosen texts is from chance."""
+        share = min(max(labels[chosen].mean(), 0.01), 0.99) if chosen.any() else 0.5
+        here = chosen[text_of]
+        counts = np.bincount(term_of[here], minlength=len(every))
+        marked = np.bincount(term_of[here], labels[text_of[here]], len(every))
+        far = (marked - share * counts) / np.sqrt(share * (1 - share) * np.maximum(counts, 1))
+        return np.where(counts >= min_documents, far, 0)
+
+    alone = surprise(np.ones(len(texts), bool))
+    with_sign = np.zeros(len(texts), bool)
+    with_sign[text_of[(alone >= MIN_SURPRISE)[term_of]]] = True
+    return every[np.maximum(np.abs(alone), np.abs(surprise(with_sign))) >= MIN_SURPRISE]
+
+
 def fit_machine(
     texts: list[np.ndarray], labels: np.ndarray, min_documents: int, n_factors: int = 4, passes: int = 6, rate: float = 0.1, penalty: float = 1e-3
 ) -> FactorizationMachine:
     """Fit by gradient steps, one text after the other, each parameter with its own step size.
 
-    Terms that occur with a label about as often as chance has it are left out, since thousands
-    of them would drown the few that matter.
+    Only :func:`telling_terms` take part, since thousands of others would drown the few that matter.
     """
     share = min(max(labels.mean(), 0.01), 0.99) if len(labels) else 0.5
-    every, term_of, counts = np.unique(np.concatenate([*texts, np.empty(0, np.uint64)]), return_inverse=True, return_counts=True)
-    marked = np.bincount(term_of, np.repeat(labels, [len(text) for text in texts]), len(every))
-    surprise = np.abs(marked - share * counts) / np.sqrt(share * (1 - share) * counts)
-    terms = every[(counts >= min_documents) & (surprise >= MIN_SURPRISE)]
+    terms = telling_terms(texts, labels, min_documents)
     known = [np.flatnonzero(np.isin(terms, text, assume_unique=True)) for text in texts]
     chance = np.random.default_rng(0)
     weights, factors = np.zeros(len(terms)), chance.normal(0, 0.01, (len(terms), n_factors))
@@ -86,7 +112,7 @@ def fit_machine(
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, min_documents: int = 8, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, sample_rows: int = 12_000, min_documents: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> FactorizationMachine:
     """A machine learned from about ``sample_rows`` labelled documents (``labels``: id and ``label``, 0 or 1).
 

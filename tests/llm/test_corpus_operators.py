@@ -167,6 +167,30 @@ def test_secrets_and_their_owners(spark):
     assert spans == {**{n: "assign:35:60" for n in range(4)}, 8: "bare:0:28,access:29:49", 9: ""}
 
 
+def plain_spans(text):
+    """The assignments, access keys and hexadecimal strings of a text, by Python's own matching."""
+    patterns = [secret_scan.ASSIGNMENT, "AKIA[A-Z0-9]+", "[0-9a-f]+"]
+    found = []
+    for place, (kind, pattern, least) in enumerate(zip(secret_scan.BASE_KINDS, patterns, (8, 16, 32))):
+        for match in re.finditer(pattern, text or "", re.ASCII):
+            if len(match[2] if kind == "assign" else match[0]) >= least:
+                found.append((match.start(), place, f"{kind}:{match.start()}:{match.end()}"))
+    return [span for *_, span in sorted(found)]
+
+
+def test_base_spans_equal_a_plain_search(spark):
+    # these credentials are made up
+    parts = ["token=abcdefgh", "API-key: ", "Secret = 'short'", "passwd:\"12345678", "AKIA" + "Q2" * 6, "AKIA12", "0af3" * 8, "0af3" * 7, "\n", "é😀", "=", ""]
+    chance = random.Random(3)
+    texts = ["".join(chance.choices(parts, k=12)) for _ in range(150)] + [None, "", " ".join(parts) * 3000]
+    rows = spark.createDataFrame([(n, text, "a") for n, text in enumerate(texts)], "doc_id int, text string, source string")
+    found = {r.doc_id: r.spans for r in secret_scan.find_secrets(rows).collect()}
+    assert len(found) == len(texts)
+    for n, text in enumerate(texts):
+        assert [f"{s.kind}:{s.start}:{s.end}" for s in found[n] if s.kind != "bare"] == plain_spans(text)
+    assert secret_scan.find_secrets(rows.limit(0)).count() == 0
+
+
 def test_urls_are_judged_by_the_list_of_the_day(spark):
     entries = spark.createDataFrame(
         [("bad.org", "spam", "2024-01-10", True), ("bad.org", "spam", "2024-02-10", False), (None, "spam", "2024-01-01", True)],
@@ -243,3 +267,21 @@ def test_first_stage_drops_what_looks_bad(spark, documents, tmp_path):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     kept = {r.doc_id for r in corpus_pipeline.keep_good_quality(spark, docs, str(tmp_path)).collect()}
     assert sum((n in kept) == (n % 2 == 0) for n in range(400)) >= 388
+
+
+def test_terms_that_only_matter_beside_others_are_kept():
+    # term 1 is a sign of label 1, unless term 2 is there too; by itself term 2 says nothing
+    texts, labels = [], []
+    for n in range(1200):
+        sign, softened = n % 10 == 0, n % 4 == 0
+        texts.append(np.array([1] * sign + [2] * softened + [10 + n % 7], np.uint64))
+        labels.append(float(sign and not softened or not sign and n % 37 == 0 and softened))
+    kept = toxicity.telling_terms(texts, np.array(labels), 5)
+    assert kept.tolist() == [1, 2]
+    assert not len(toxicity.telling_terms([], np.empty(0), 5))
+
+
+def test_words_are_known_by_their_first_letters():
+    codes = toxicity.word_codes()
+    terms = set(toxicity.term_hashes("Scoundrels, be gone", codes).tolist())
+    assert terms == {codes[term] for term in ("scoundrels", "scoun", "scound", "scoundr", "be", "gone")}
