@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listing_risk.functions.text import NOT_WHITESPACE
 from listing_risk.jobs.sqlparts import postal_sql, price_sql, tag_sql
-from listing_risk.operators import price_index, quality
+from listing_risk.operators import price_index, quality, selling_time
 from listing_risk.operators.flags import build_prompts as add_prompts
 from listing_risk.operators.flags import gate_descriptions as add_gate
 from listing_risk.operators.flags import tag_red_flags as add_flags
@@ -259,3 +259,35 @@ def area_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeat_sales_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing prices month by month, followed through properties seen repeatedly."""
     return price_index.repeat_sales_index(read_table(spark, tables_dir, "listing_snapshots"))
+
+
+def selling_time_by_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per risk label: properties, how many are sold, and the median days until then."""
+    return selling_time.selling_time_by_risk(_listings(spark, tables_dir))
+
+
+SELLING_TIME_BY_RISK_SQL = f"""
+WITH tagged AS (
+    SELECT address, TRY_CAST(ingested_at AS TIMESTAMP) AS seen, {tag_sql('description_text')} AS flags
+    FROM listing_snapshots WHERE address IS NOT NULL AND TRY_CAST(ingested_at AS TIMESTAMP) IS NOT NULL
+), property AS (
+    SELECT address, (epoch_us(max(seen)) - epoch_us(min(seen))) // 86400000000 AS days,
+           max(seen) < (SELECT max(seen) FROM tagged) - INTERVAL 90 DAY AS sold
+    FROM tagged GROUP BY address
+), label_of AS (
+    SELECT DISTINCT address, unnest(string_split(flags, ', ')) AS label FROM tagged
+), carried AS (
+    SELECT label, days, sold FROM label_of l JOIN property USING (address)
+    WHERE label <> 'N/A' AND (label <> 'Clean' OR NOT EXISTS (
+        SELECT 1 FROM label_of o WHERE o.address = l.address AND o.label NOT IN ('Clean', 'N/A')))
+), by_day AS (
+    SELECT label, days, count(*) AS n, count(*) FILTER (sold) AS gone FROM carried GROUP BY ALL
+), watched AS (
+    SELECT *, 1 - gone / sum(n) OVER (PARTITION BY label ORDER BY days DESC) AS unsold FROM by_day
+), remaining AS (
+    SELECT *, product(unsold) OVER (PARTITION BY label ORDER BY days) AS share FROM watched
+)
+SELECT label, CAST(sum(n) AS BIGINT) AS properties, CAST(sum(gone) AS BIGINT) AS sold,
+       min(days) FILTER (share <= 0.5 + 1e-9) AS median_days
+FROM remaining GROUP BY label
+"""
