@@ -222,10 +222,9 @@ FROM obs GROUP BY station_id, local_date HAVING count(*) > 1
 
 def deduplicated_climate_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per postal area: statistics counting each station-day once (latest saved values)."""
-    obs = ops.project_observations(
-        _docs(spark, tables_dir), ("station_id", "local_date", "max_temp", "precip"), keep=("file_name",)
-    )
-    days = ops.distinct_days(obs)
+    docs = _docs(spark, tables_dir).withColumn("saved", ops.save_order(F.col("file_name")))
+    obs = ops.project_observations(docs, ("station_id", "local_date", "max_temp", "precip"), keep=("saved",))
+    days = ops.distinct_days(obs, F.col("saved"))
     return ops.climate_stats(ops.fill_missing(days), _stations(spark, tables_dir))
 
 

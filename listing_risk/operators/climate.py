@@ -195,7 +195,18 @@ def attach_pooled_climate(listings: DataFrame, obs: DataFrame) -> DataFrame:
     )
 
 
-def distinct_days(obs: DataFrame) -> DataFrame:
+def save_order(file_name: Column) -> Column:
+    """A number that is greater for a response saved later, by the minute in its file name.
+
+    Of copies of one file, the original has the greatest; a name without a minute gives 0.
+    """
+    name = r"_([0-9]{8})_([0-9]{4})(?: \(([0-9]{1,6})\))?\.json\z"
+    day, minute, copy = (F.regexp_extract(file_name, name, group) for group in (1, 2, 3))
+    saved = F.concat(day, minute).try_cast("bigint") * 1_000_000 - F.coalesce(copy.try_cast("bigint"), F.lit(0))
+    return F.coalesce(saved, F.lit(0))
+
+
+def distinct_days(obs: DataFrame, saved: Column | None = None) -> DataFrame:
     """One observation per station and day: the values of the latest saved response.
 
     Responses overlap, so the same station-day arrives in several files; the bag of
@@ -203,14 +214,14 @@ def distinct_days(obs: DataFrame) -> DataFrame:
     from the response saved last, by the minute in its file name; of copies of that file, the
     original counts. Copies collapse inside each task before the shuffle. Records without a date
     are all kept, as nothing tells their copies apart.
+
+    ``saved`` is the :func:`save_order` of a record's response, by default worked out from
+    ``file_name`` for each record. It is cheaper to do so before responses are flattened.
     """
     dated = obs.where(F.col("local_date").isNotNull())
     undated = obs.where(F.col("local_date").isNull())
-    name = r"_([0-9]{8})_([0-9]{4})(?: \(([0-9]{1,6})\))?\.json\z"
-    day, minute, copy = (F.regexp_extract("file_name", name, group) for group in (1, 2, 3))
     # One number, as Spark only aggregates by hashing when a group's state has a fixed size.
-    saved = F.concat(day, minute).try_cast("bigint") * 1_000_000 - F.coalesce(copy.try_cast("bigint"), F.lit(0))
-    saved = F.coalesce(saved, F.lit(0))
+    saved = save_order(F.col("file_name")) if saved is None else saved
     values = [c for c in obs.columns if c not in ("station_id", "local_date")]
     latest = dated.groupBy("station_id", "local_date").agg(
         *(F.max_by(value, saved).alias(value) for value in values)
