@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_risk.functions import html_cards, page_classes
+from listing_risk.functions import html_cards, page_batches, page_classes
 from listing_risk.schemas import CARD
 from listing_risk.session import new_work_dir
 
@@ -35,6 +35,7 @@ class CardLayout(NamedTuple):
 def _ship_helpers() -> None:
     """Send the parsers' code with each task, so workers need not have this package installed."""
     cloudpickle.register_pickle_by_value(html_cards)
+    cloudpickle.register_pickle_by_value(page_batches)
     cloudpickle.register_pickle_by_value(page_classes)
 
 
@@ -48,7 +49,7 @@ def learn_card_layouts(pages: DataFrame, min_share: float = 0.01) -> list[CardLa
     _ship_helpers()
     spark = pages.sparkSession
     path = new_work_dir(spark, "card_layouts")
-    pages.select("page_id", "html").mapInPandas(page_classes.evidence_of_pages, EVIDENCE).write.parquet(path)
+    pages.select("page_id", "html").mapInArrow(page_classes.evidence_of_pages, EVIDENCE).write.parquet(path)
     evidence = spark.read.parquet(path)
     names = ["card_class", "price_class", "address_class"]
     layouts: list[CardLayout] = []
@@ -70,8 +71,8 @@ def extract_cards_by_layout(pages: DataFrame, layouts: list[CardLayout]) -> Data
     """The cards of each page as :func:`~listing_risk.operators.cards.extract_listing_cards` gives them,
     under the first of ``layouts`` that finds any."""
     _ship_helpers()
-    body = partial(page_classes.cards_by_layout, layouts=[tuple(layout[:3]) for layout in layouts], cards_of_page=html_cards.parse_cards)
-    return pages.select("page_id", "html").mapInPandas(body, CARD)
+    body = partial(page_classes.cards_by_layout, layouts=[tuple(layout[:3]) for layout in layouts])
+    return pages.select("page_id", "html").mapInArrow(body, CARD)
 
 
 def relearn_listing_cards(pages: DataFrame) -> DataFrame:
